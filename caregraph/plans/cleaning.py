@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.functions.text import blank_to_null, nan_to_null, strip
+from caregraph.functions.text import WHITESPACE, blank_to_null, nan_to_null, strip
 from caregraph.operators.rows import keep_first
 
 UNKNOWN = "UNKNOWN"
@@ -133,3 +133,59 @@ RECIPES = {
 def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Clean every table present in ``raw`` by its recipe."""
     return {name: RECIPES[name](df) for name, df in raw.items() if name in RECIPES}
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_WS = "'" + WHITESPACE + "'"
+
+# Cleaned tables as common table expressions over the raw tables, for DuckDB.
+CLEANED_TABLES_SQL = f"""
+c_patients AS (
+  SELECT * FROM patients QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY _row) = 1),
+c_admissions AS (
+  SELECT subject_id, hadm_id, admittime, dischtime, deathtime, admission_type, admission_location,
+         coalesce(discharge_location, 'UNKNOWN') AS discharge_location, insurance,
+         CASE WHEN language = '?' THEN 'UNKNOWN' ELSE language END AS language,
+         coalesce(marital_status, 'UNKNOWN') AS marital_status, race, edregtime, edouttime,
+         hospital_expire_flag, _row
+  FROM admissions QUALIFY row_number() OVER (PARTITION BY hadm_id ORDER BY _row) = 1),
+c_diagnoses AS (
+  SELECT subject_id, hadm_id, seq_num, trim(icd_code, {_WS}) AS icd_code, icd_version, _row,
+         trim(icd_code, {_WS}) || '_v' || CAST(icd_version AS VARCHAR) AS diagnosis_id
+  FROM diagnoses_icd QUALIFY row_number() OVER (PARTITION BY subject_id, hadm_id, seq_num ORDER BY _row) = 1),
+lab_in AS (
+  SELECT *, CASE WHEN isnan(valuenum) THEN NULL ELSE valuenum END AS v,
+         CASE WHEN isnan(ref_range_lower) THEN NULL ELSE ref_range_lower END AS lo,
+         CASE WHEN isnan(ref_range_upper) THEN NULL ELSE ref_range_upper END AS hi
+  FROM labevents),
+lab_marked AS (
+  SELECT *, coalesce(CASE WHEN lo IS NOT NULL AND hi IS NOT NULL
+                          THEN v < lo - 3 * (hi - lo) OR v > hi + 3 * (hi - lo)
+                          ELSE v < 0 END, false) AS valuenum_outlier
+  FROM lab_in),
+c_labevents AS (
+  SELECT labevent_id, subject_id, hadm_id, itemid, charttime, storetime, value, v AS valuenum,
+         nullif(trim(valueuom, {_WS}), '') AS valueuom, ref_range_lower, ref_range_upper,
+         coalesce(flag, 'normal') AS flag, priority, comments, _row, valuenum_outlier
+  FROM lab_marked WHERE hadm_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY labevent_id ORDER BY _row) = 1),
+c_prescriptions AS (
+  SELECT subject_id, hadm_id, starttime, stoptime, drug_type, trim(drug, {_WS}) AS drug, dose_val_rx,
+         dose_unit_rx, coalesce(route, 'UNKNOWN') AS route, _row
+  FROM prescriptions WHERE trim(drug, {_WS}) IS NOT NULL AND trim(drug, {_WS}) NOT IN ('', 'nan')),
+c_d_icd AS (SELECT trim(icd_code, {_WS}) AS icd_code, icd_version, long_title, _row FROM d_icd_diagnoses),
+c_d_lab AS (
+  SELECT itemid, coalesce(nullif(trim(label, {_WS}), ''), 'Unknown') AS label, fluid, category, _row
+  FROM d_labitems)
+"""
+
+CLEAN_PATIENTS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM c_patients"
+CLEAN_ADMISSIONS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM c_admissions"
+CLEAN_DIAGNOSES_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM c_diagnoses"
+CLEAN_LABEVENTS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM c_labevents"
+CLEAN_PRESCRIPTIONS_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM c_prescriptions"
+CLEAN_ICD_DICTIONARY_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM c_d_icd"
+CLEAN_LAB_DICTIONARY_SQL = f"WITH {CLEANED_TABLES_SQL} SELECT * FROM c_d_lab"
+FLAG_RANGE_OUTLIERS_SQL = f"""WITH {CLEANED_TABLES_SQL}
+SELECT _row, labevent_id, v AS valuenum, ref_range_lower, ref_range_upper, valuenum_outlier FROM lab_marked"""

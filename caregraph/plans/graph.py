@@ -247,3 +247,79 @@ EDGE_FILES = {
     "HAS_PRESCRIPTION": "has_prescription",
     "BELONGS_TO_CATEGORY": "belongs_to_category",
 }
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# The graph tables as common table expressions over the cleaned tables (see cleaning.py).
+GRAPH_TABLES_SQL = """
+patient_nodes AS (
+  SELECT 'p_' || subject_id AS id, subject_id AS subjectId, gender, anchor_age AS anchorAge,
+         anchor_year AS anchorYear FROM c_patients),
+admission_nodes AS (
+  SELECT 'a_' || hadm_id AS id, hadm_id AS hadmId, admission_type AS admissionType, admittime AS admitTime,
+         dischtime AS dischargeTime, insurance, language, marital_status AS maritalStatus, race FROM c_admissions),
+dict_titles AS (SELECT icd_code, icd_version, arg_min(long_title, _row) AS title FROM c_d_icd GROUP BY ALL),
+diagnosis_nodes AS (
+  SELECT 'd_' || o.icd_code || '_' || o.icd_version AS id, o.icd_code AS icdCode, o.icd_version AS icdVersion,
+         coalesce(t.title, 'Unknown') AS icdTitle
+  FROM (SELECT DISTINCT icd_code, icd_version FROM c_diagnoses WHERE icd_code IS NOT NULL) o
+  LEFT JOIN dict_titles t USING (icd_code, icd_version)),
+labtest_nodes AS (SELECT 'lt_' || itemid AS id, itemid AS itemId, label, fluid, category FROM c_d_lab),
+medication_nodes AS (
+  SELECT 'med_' || (row_number() OVER (ORDER BY drugName) - 1) AS id, drugName
+  FROM (SELECT DISTINCT drug AS drugName FROM c_prescriptions)),
+cats AS (SELECT DISTINCT substr(icdCode, 1, 3) AS code, icdVersion FROM diagnosis_nodes),
+category_nodes AS (
+  SELECT 'icd_' || c.code || '_v' || c.icdVersion AS id, c.code, c.icdVersion,
+         coalesce((SELECT arg_min(d.long_title, d._row) FROM c_d_icd d
+                   WHERE d.icd_version = c.icdVersion AND d.icd_code = c.code),
+                  (SELECT arg_min(d.long_title, d._row) FROM c_d_icd d
+                   WHERE d.icd_version = c.icdVersion AND starts_with(d.icd_code, c.code)),
+                  'Unknown') AS title
+  FROM cats c),
+had_admission_edges AS (
+  SELECT DISTINCT 'HAD_ADMISSION:' || src || ':' || dst AS edge_id, src, dst
+  FROM (SELECT 'p_' || subject_id AS src, 'a_' || hadm_id AS dst FROM c_admissions)
+  WHERE src IN (SELECT id FROM patient_nodes) AND dst IN (SELECT id FROM admission_nodes)),
+has_diagnosis_edges AS (
+  SELECT 'HAS_DIAGNOSIS:' || src || ':' || dst AS edge_id, src, dst, arg_max(seq_num, _row) AS seqNum
+  FROM (SELECT 'a_' || hadm_id AS src, 'd_' || icd_code || '_' || icd_version AS dst, seq_num, _row
+        FROM c_diagnoses WHERE icd_code IS NOT NULL)
+  WHERE src IN (SELECT id FROM admission_nodes) GROUP BY src, dst),
+has_lab_result_edges AS (
+  SELECT 'HAS_LAB_RESULT:' || src || ':' || dst || ':' || _row AS edge_id, src, dst, valuenum AS value, flag,
+         charttime AS chartTime, ref_range_lower AS refRangeLower, ref_range_upper AS refRangeUpper, valueuom,
+         valuenum_outlier AS outlier
+  FROM (SELECT 'a_' || hadm_id AS src, 'lt_' || itemid AS dst, * FROM c_labevents)
+  WHERE src IN (SELECT id FROM admission_nodes) AND dst IN (SELECT id FROM labtest_nodes)),
+has_prescription_edges AS (
+  SELECT 'HAS_PRESCRIPTION:' || src || ':' || dst || ':' || _row AS edge_id, src, dst, drug_type AS drugType,
+         dose_val_rx AS doseVal, dose_unit_rx AS doseUnit, route, starttime AS startTime, stoptime AS stopTime
+  FROM (SELECT 'a_' || p.hadm_id AS src, m.id AS dst, p.*
+        FROM c_prescriptions p JOIN medication_nodes m ON m.drugName = p.drug)
+  WHERE src IN (SELECT id FROM admission_nodes)),
+belongs_to_category_edges AS (
+  SELECT DISTINCT 'BELONGS_TO_CATEGORY:' || id || ':' || 'icd_' || substr(icdCode, 1, 3) || '_v' || icdVersion
+         AS edge_id, id AS src, 'icd_' || substr(icdCode, 1, 3) || '_v' || icdVersion AS dst
+  FROM diagnosis_nodes)
+"""
+
+
+def graph_sql(select: str) -> str:
+    """A DuckDB query over the raw tables with the cleaned and graph tables in scope."""
+    from caregraph.plans.cleaning import CLEANED_TABLES_SQL
+    return f"WITH {CLEANED_TABLES_SQL}, {GRAPH_TABLES_SQL} {select}"
+
+
+PATIENT_NODES_SQL = graph_sql("SELECT * FROM patient_nodes")
+ADMISSION_NODES_SQL = graph_sql("SELECT * FROM admission_nodes")
+DIAGNOSIS_NODES_SQL = graph_sql("SELECT * FROM diagnosis_nodes")
+LABTEST_NODES_SQL = graph_sql("SELECT * FROM labtest_nodes")
+MEDICATION_NODES_SQL = graph_sql("SELECT * FROM medication_nodes")
+CATEGORY_NODES_SQL = graph_sql("SELECT * FROM category_nodes")
+HAD_ADMISSION_EDGES_SQL = graph_sql("SELECT * FROM had_admission_edges")
+HAS_DIAGNOSIS_EDGES_SQL = graph_sql("SELECT * FROM has_diagnosis_edges")
+HAS_LAB_RESULT_EDGES_SQL = graph_sql("SELECT * FROM has_lab_result_edges")
+HAS_PRESCRIPTION_EDGES_SQL = graph_sql("SELECT * FROM has_prescription_edges")
+BELONGS_TO_CATEGORY_EDGES_SQL = graph_sql("SELECT * FROM belongs_to_category_edges")

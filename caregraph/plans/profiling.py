@@ -160,12 +160,13 @@ def profile_labevents(lab: DataFrame) -> DataFrame:
 def profile_prescriptions(rx: DataFrame, top: int = 10) -> DataFrame:
     """Nulls and blanks of five columns, drug type shares and the ``top`` most ordered drugs."""
     cols = ["hadm_id", "drug", "dose_val_rx", "dose_unit_rx", "route"]
-    simple = [F.struct(F.lit("rows").alias("measure"), F.lit(None).cast("string").alias("item"),
-                       F.count(F.lit(1)).alias("count"))]
+    def entry(measure, item, count):
+        return F.struct(F.lit(measure).alias("measure"), F.lit(item).cast("string").alias("item"),
+                        count.cast("bigint").alias("count"))
+    simple = [entry("rows", None, F.count(F.lit(1)))]
     for c in cols:
-        simple.append(F.struct(F.lit("null"), F.lit(c), F.count_if(F.col(c).isNull())))
-        blank = F.count_if(is_blank(c)) if c != "hadm_id" else F.lit(0).cast("bigint")
-        simple.append(F.struct(F.lit("blank"), F.lit(c), blank))
+        simple.append(entry("null", c, F.count_if(F.col(c).isNull())))
+        simple.append(entry("blank", c, F.count_if(is_blank(c)) if c != "hadm_id" else F.lit(0)))
     counts = rx.agg(F.array(*simple).alias("a")).select(F.inline("a"))
     types = rx.groupBy(F.col("drug_type").alias("item")).agg(F.count(F.lit(1)).alias("count")).select(
         F.lit("drug_type").alias("measure"), "item", "count")
