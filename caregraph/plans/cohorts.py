@@ -375,3 +375,137 @@ def ask(g: Graph, spark: SparkSession, fn: Callable[[Graph, DataFrame], DataFram
     """Answer one question: run its batched plan on a one-row request table, in its own order."""
     out = fn(g, one_request(spark, **params))
     return out.orderBy("_ord").drop(*KEY, "_ord")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), default parameters
+
+def _graph_sql(select: str) -> str:
+    from caregraph.plans.graph import graph_sql
+    return graph_sql(select)
+
+
+_STAYS_OF_DEFAULT = f"(SELECT dst FROM had_admission_edges WHERE src = 'p_{DEFAULT_SUBJECT}')"
+
+ADMISSION_COUNT_SQL = _graph_sql(f"""
+SELECT src AS patient, count(*) AS admission_count FROM had_admission_edges
+WHERE src = 'p_{DEFAULT_SUBJECT}' GROUP BY src""")
+
+OUTLIER_LAB_COUNT_SQL = _graph_sql(f"""
+SELECT 'p_{DEFAULT_SUBJECT}' AS patient, count(*) AS abnormal_count FROM has_lab_result_edges
+WHERE outlier AND src IN {_STAYS_OF_DEFAULT} HAVING count(*) > 0""")
+
+FLAGGED_LAB_COUNT_SQL = _graph_sql(f"""
+SELECT count(*) AS abnormalLabResults FROM has_lab_result_edges
+WHERE flag = 'abnormal' AND src IN {_STAYS_OF_DEFAULT}""")
+
+ADMISSION_DIAGNOSES_SQL = _graph_sql(f"""
+SELECT d.icdTitle FROM has_diagnosis_edges e JOIN diagnosis_nodes d ON d.id = e.dst
+WHERE e.src = (SELECT 'a_' || min(a.hadmId) FROM admission_nodes a WHERE a.id IN {_STAYS_OF_DEFAULT})
+ORDER BY d.icdTitle""")
+
+PATIENT_DIAGNOSES_SQL = _graph_sql(f"""
+SELECT d.icdTitle FROM has_diagnosis_edges e JOIN diagnosis_nodes d ON d.id = e.dst
+WHERE e.src IN {_STAYS_OF_DEFAULT} ORDER BY d.icdTitle LIMIT 20""")
+
+PATIENT_MEDICATIONS_SQL = _graph_sql(f"""
+SELECT DISTINCT m.drugName FROM has_prescription_edges e JOIN medication_nodes m ON m.id = e.dst
+WHERE e.src IN {_STAYS_OF_DEFAULT} AND NOT starts_with(lower(m.drugName), '*nf') ORDER BY 1""")
+
+PATIENT_SUMMARY_SQL = _graph_sql(f"""
+SELECT (SELECT count(DISTINCT dst) FROM had_admission_edges WHERE src = 'p_{DEFAULT_SUBJECT}') AS total_admissions,
+       (SELECT count(DISTINCT dst) FROM has_diagnosis_edges WHERE src IN {_STAYS_OF_DEFAULT}) AS total_diagnoses,
+       (SELECT count(DISTINCT dst) FROM has_prescription_edges WHERE src IN {_STAYS_OF_DEFAULT})
+         AS total_medications""")
+
+PATIENT_SUMMARY_ALL_SQL = _graph_sql("""
+SELECT p.subjectId AS subject_id,
+       (SELECT count(DISTINCT h.dst) FROM had_admission_edges h WHERE h.src = p.id) AS total_admissions,
+       (SELECT count(DISTINCT e.dst) FROM had_admission_edges h JOIN has_diagnosis_edges e ON e.src = h.dst
+        WHERE h.src = p.id) AS total_diagnoses,
+       (SELECT count(DISTINCT e.dst) FROM had_admission_edges h JOIN has_prescription_edges e ON e.src = h.dst
+        WHERE h.src = p.id) AS total_medications
+FROM patient_nodes p""")
+
+
+def _condition_stays_sql(term: str) -> str:
+    return f"""(SELECT hd.src FROM has_diagnosis_edges hd
+      JOIN belongs_to_category_edges bc ON bc.src = hd.dst JOIN category_nodes c ON c.id = bc.dst
+      WHERE contains(lower(c.title), lower('{term}')))"""
+
+
+FORMULARY_DRUGS_FOR_CONDITION_SQL = _graph_sql(f"""
+SELECT DISTINCT m.drugName AS medication FROM has_prescription_edges e JOIN medication_nodes m ON m.id = e.dst
+WHERE e.src IN {_condition_stays_sql('heart failure')} AND NOT starts_with(lower(m.drugName), '*nf')
+ORDER BY 1""")
+
+DRUGS_FOR_CONDITION_SQL = _graph_sql(f"""
+SELECT DISTINCT m.drugName FROM has_prescription_edges e JOIN medication_nodes m ON m.id = e.dst
+WHERE e.src IN {_condition_stays_sql('angina')} AND e.src IN (SELECT dst FROM had_admission_edges)
+ORDER BY 1 LIMIT 20""")
+
+# The plain path join, without per-stay weights: one row per (diagnosis path, abnormal result).
+TOP_ABNORMAL_LABS_FOR_CONDITION_SQL = _graph_sql("""
+SELECT l.label, count(*) AS abnormalCount
+FROM had_admission_edges h
+JOIN has_diagnosis_edges hd ON hd.src = h.dst
+JOIN belongs_to_category_edges bc ON bc.src = hd.dst
+JOIN category_nodes c ON c.id = bc.dst AND contains(lower(c.title), lower('heart failure'))
+JOIN has_lab_result_edges r ON r.src = h.dst AND r.flag = 'abnormal'
+JOIN labtest_nodes l ON l.id = r.dst
+GROUP BY l.label ORDER BY abnormalCount DESC, l.label LIMIT 5""")
+
+TOP_ABNORMAL_LABS_ALL_CATEGORIES_SQL = _graph_sql("""
+SELECT category, rank, label, abnormalCount FROM (
+  SELECT c.title AS category, l.label, count(*) AS abnormalCount,
+         row_number() OVER (PARTITION BY c.title ORDER BY count(*) DESC, l.label) AS rank
+  FROM had_admission_edges h
+  JOIN has_diagnosis_edges hd ON hd.src = h.dst
+  JOIN belongs_to_category_edges bc ON bc.src = hd.dst
+  JOIN category_nodes c ON c.id = bc.dst
+  JOIN has_lab_result_edges r ON r.src = h.dst AND r.flag = 'abnormal'
+  JOIN labtest_nodes l ON l.id = r.dst
+  GROUP BY c.title, l.label) WHERE rank <= 5""")
+
+# The plain path join of prescription x diagnosis paths.
+DRUG_COHORT_PROFILE_SQL = _graph_sql(""",
+paths AS (
+  SELECT p.anchorAge, p.gender, d.icdTitle
+  FROM had_admission_edges h JOIN patient_nodes p ON p.id = h.src
+  JOIN has_prescription_edges rx ON rx.src = h.dst JOIN medication_nodes m ON m.id = rx.dst
+  JOIN has_diagnosis_edges hd ON hd.src = h.dst JOIN diagnosis_nodes d ON d.id = hd.dst
+  WHERE contains(m.drugName, 'Aspirin'))
+SELECT avg(anchorAge) AS averageAge, count(DISTINCT gender) AS genderCount,
+       count(DISTINCT icdTitle) AS diagnosisCount,
+       coalesce(list_sort(list_distinct(list(gender))), []) AS genders,
+       coalesce(list_sort(list_distinct(list(icdTitle))), []) AS commonDiagnoses
+FROM paths""")
+
+AGE_BY_PRIMARY_CATEGORY_SQL = _graph_sql("""
+SELECT c.title AS diagnosisCategory, avg(p.anchorAge) AS averageAge, count(DISTINCT p.id) AS patientCount
+FROM had_admission_edges h JOIN patient_nodes p ON p.id = h.src
+JOIN has_diagnosis_edges hd ON hd.src = h.dst AND hd.seqNum = 1
+JOIN belongs_to_category_edges bc ON bc.src = hd.dst JOIN category_nodes c ON c.id = bc.dst
+GROUP BY c.title ORDER BY patientCount DESC, diagnosisCategory LIMIT 10""")
+
+TOP_CATEGORIES_SQL = _graph_sql("""
+SELECT c.title AS category, count(*) AS diag_count
+FROM belongs_to_category_edges bc JOIN category_nodes c ON c.id = bc.dst
+GROUP BY c.title ORDER BY diag_count DESC, category LIMIT 10""")
+
+MOST_COMMON_DIAGNOSES_SQL = _graph_sql("""
+SELECT d.id, d.icdCode, d.icdVersion, d.icdTitle, count(*) AS stays
+FROM has_diagnosis_edges e JOIN diagnosis_nodes d ON d.id = e.dst
+GROUP BY ALL ORDER BY stays DESC, d.id LIMIT 10""")
+
+PATIENT_DIAGNOSIS_PATHS_SQL = _graph_sql("""
+SELECT h.src AS patient, d.icdCode AS icd, d.icdTitle AS diagnosis
+FROM had_admission_edges h JOIN has_diagnosis_edges e ON e.src = h.dst JOIN diagnosis_nodes d ON d.id = e.dst
+ORDER BY 1, 2, 3 LIMIT 5""")
+
+SEARCH_CONDITIONS_SQL = _graph_sql(""",
+terms AS (SELECT DISTINCT ON (request_id, part_no) request_id, part_no, term FROM requests
+               WHERE kind = 'search_conditions'),
+titles AS (SELECT id AS node_id, 'Diagnosis' AS label, icdTitle AS title FROM diagnosis_nodes
+           UNION ALL SELECT id, 'ICD_Category', title FROM category_nodes)
+SELECT t.request_id, t.part_no, s.node_id, s.label, s.title, starts_with(lower(s.title), lower(t.term)) AS starts
+FROM terms t JOIN titles s ON contains(lower(s.title), lower(t.term))""")
