@@ -8,6 +8,8 @@ output write below the session's shared checkpoint folder (``caregraph.sources.s
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.operators.compare import same_rows
@@ -26,8 +28,33 @@ def cleaned_tables(spark: SparkSession, tables_dir: str, names=None) -> dict[str
     return cleaning.clean_all(raw_tables(spark, tables_dir, names))
 
 
+_STORED_GRAPHS: dict[tuple, str] = {}
+
+
+def _input_stamp(tables_dir: str) -> tuple:
+    """Modification times of the raw table files, when they are visible as local files."""
+    stamp = []
+    for name in schemas.CLINICAL:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        stamp.append(os.path.getmtime(path) if os.path.exists(path) else None)
+    return tuple(stamp)
+
+
 def graph_of(spark: SparkSession, tables_dir: str) -> Graph:
-    return build_graph(cleaned_tables(spark, tables_dir))
+    """The graph built from the raw tables in ``tables_dir``, stored once per session.
+
+    The first call cleans the tables, builds the graph and writes its eleven tables to a new
+    folder under the shared checkpoint directory; later calls in the same session (for the same,
+    unchanged input) read those tables back. Questions therefore run against the stored graph,
+    as they would against a loaded graph store, and the stored tables cut the plan lineage.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), _input_stamp(tables_dir))
+    folder = _STORED_GRAPHS.get(key)
+    if folder is None:
+        folder = run_dir(spark, "graph")
+        graph_store.write_graph(build_graph(cleaned_tables(spark, tables_dir)), folder)
+        _STORED_GRAPHS[key] = folder
+    return graph_store.read_graph(spark, folder)
 
 
 def requests_of(spark: SparkSession, tables_dir: str) -> DataFrame:
