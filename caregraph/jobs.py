@@ -490,3 +490,8 @@ def traverse(spark, tables_dir):
     """Patient -> stay -> diagnosis -> category paths of the default patient (last hop optional)."""
     from caregraph.plans.traverse import patient_pattern
     return patient_pattern(graph_of(spark, tables_dir), cohorts.DEFAULT_SUBJECT)
+
+
+def abnormal_rate_by_lab(spark, tables_dir):
+    """Per lab label: results, abnormal flags, range outliers, their shares and disagreements."""
+    return cohorts.abnormal_rate_by_lab(graph_of(spark, tables_dir))

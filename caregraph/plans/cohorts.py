@@ -509,3 +509,30 @@ titles AS (SELECT id AS node_id, 'Diagnosis' AS label, icdTitle AS title FROM di
            UNION ALL SELECT id, 'ICD_Category', title FROM category_nodes)
 SELECT t.request_id, t.part_no, s.node_id, s.label, s.title, starts_with(lower(s.title), lower(t.term)) AS starts
 FROM terms t JOIN titles s ON contains(lower(s.title), lower(t.term))""")
+
+
+def abnormal_rate_by_lab(g: Graph) -> DataFrame:
+    """Per lab label: results, results flagged abnormal, results outside the range rule, their
+    shares, and how often the flag and the range rule disagree. Items sharing a label merge.
+
+    One pass over the lab edges with a broadcast of the (dictionary-sized) label table and a
+    partial aggregation per task, so the work grows with the lab edges only.
+    """
+    labs = g.edges["HAS_LAB_RESULT"].select(F.col("dst").alias("labtest"), "flag", "outlier")
+    flagged = F.col("flag") == "abnormal"
+    out = labs.join(lab_labels(g), "labtest").groupBy("label").agg(
+        F.count(F.lit(1)).alias("results"), F.count_if(flagged).alias("flagged"),
+        F.count_if(F.col("outlier")).alias("outliers"),
+        F.count_if(flagged != F.col("outlier")).alias("disagreements"))
+    return out.select("label", "results", "flagged", "outliers",
+                      (F.col("flagged") * 100.0 / F.col("results")).alias("flagged_pct"),
+                      (F.col("outliers") * 100.0 / F.col("results")).alias("outlier_pct"), "disagreements")
+
+
+ABNORMAL_RATE_BY_LAB_SQL = _graph_sql("""
+SELECT l.label, count(*) AS results, count(*) FILTER (WHERE r.flag = 'abnormal') AS flagged,
+       count(*) FILTER (WHERE r.outlier) AS outliers,
+       count(*) FILTER (WHERE r.flag = 'abnormal') * 100.0 / count(*) AS flagged_pct,
+       count(*) FILTER (WHERE r.outlier) * 100.0 / count(*) AS outlier_pct,
+       count(*) FILTER (WHERE (r.flag = 'abnormal') <> r.outlier) AS disagreements
+FROM has_lab_result_edges r JOIN labtest_nodes l ON l.id = r.dst GROUP BY l.label""")

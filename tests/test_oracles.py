@@ -28,6 +28,7 @@ REFERENCE = {
     "formulary_drugs_for_condition": cohorts.FORMULARY_DRUGS_FOR_CONDITION_SQL,
     "search_conditions": cohorts.SEARCH_CONDITIONS_SQL,
     "admission_diagnoses": cohorts.ADMISSION_DIAGNOSES_SQL,
+    "abnormal_rate_by_lab": cohorts.ABNORMAL_RATE_BY_LAB_SQL,
 }
 
 
