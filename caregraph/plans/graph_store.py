@@ -21,7 +21,10 @@ from caregraph.plans.graph import EDGE_TYPES, NODE_LABELS, Graph, edge_candidate
 def write_graph(g: Graph, folder: str) -> DataFrame:
     """Write every node and edge table (overwrite) and report ``name, kind, rows``.
 
-    Row counts are observed while writing, so they cost no second scan.
+    Rows are sorted by id (nodes) or start node (edges) within each output file, so the Parquet
+    min/max statistics let lookups of one patient or stay skip most row groups; the sort is local
+    to each task, with no extra shuffle. Row counts are observed while writing, so they cost no
+    second scan.
     """
     from pyspark.sql import Observation
     spark = next(iter(g.nodes.values())).sparkSession
@@ -29,7 +32,8 @@ def write_graph(g: Graph, folder: str) -> DataFrame:
     for kind, tables in (("node", g.nodes), ("edge", g.edges)):
         for name, df in tables.items():
             obs = Observation(f"rows_{name}")
-            df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            ordered = df.sortWithinPartitions("id" if kind == "node" else "src")
+            ordered.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
                 os.path.join(folder, kind, name))
             rows.append((name, kind, int(obs.get["n"])))
     return spark.createDataFrame(rows, "name string, kind string, rows bigint")
