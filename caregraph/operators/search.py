@@ -27,10 +27,10 @@ def contains_join(terms: DataFrame, term_col: str, titles: DataFrame, title_col:
     s = titles.withColumn("_s", norm(F.col(title_col))).filter(F.col("_s").isNotNull())
 
     long_terms = t.filter(F.length("_t") >= GRAM).withColumn("_g", F.substring("_t", 1, GRAM))
-    grams = F.explode(F.sequence(F.lit(1), F.length("_s") - (GRAM - 1))).alias("_i")
-    indexed = (s.filter(F.length("_s") >= GRAM).select("*", grams)
-               .withColumn("_g", F.substring(F.col("_s"), F.col("_i"), F.lit(GRAM))).drop("_i")
-               .dropDuplicates([*titles.columns, "_g"]))
+    # Each title's distinct trigrams, built per row: no shuffle is needed to deduplicate them.
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("_s") - (GRAM - 1)),
+                                         lambda i: F.substring(F.col("_s"), i, F.lit(GRAM))))
+    indexed = s.filter(F.length("_s") >= GRAM).select("*", F.explode(grams).alias("_g"))
     by_gram = long_terms.join(indexed, "_g").filter(F.col("_s").contains(F.col("_t"))).drop("_g")
 
     short_terms = t.filter(F.length("_t") < GRAM)
