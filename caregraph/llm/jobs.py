@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.llm import mixing, quality
+from caregraph.llm import decontaminate, mixing, quality, simhash
 from caregraph.llm.text_tables import saved
 
 
@@ -44,3 +44,18 @@ def mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = taken.withColumn("source", F.col("sources")[0])
     return (known.join(F.broadcast(table), known["source"].eqNullSafe(table["source"]))
             .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items each document quotes by ten words or more, and how many words they cover."""
+    found = decontaminate.find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"), "longest")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: fingerprints of 4-word shingles, 4 differing bits at most."""
+    groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
