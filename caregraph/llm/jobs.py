@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.llm import decontaminate, mixing, quality, simhash
+from caregraph.llm import decontaminate, mixing, passages, quality, simhash
 from caregraph.llm.text_tables import saved
 
 
@@ -59,3 +59,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: fingerprints of 4-word shingles, 4 differing bits at most."""
     groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document in 50-word passages that an earlier document also has, and a digest of the rest."""
+    cut = passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
