@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.llm import decontaminate, mixing, passages, quality, simhash
+from caregraph.llm import decontaminate, lines, mixing, pages, passages, quality, simhash
 from caregraph.llm.text_tables import saved
 
 
@@ -65,3 +65,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document in 50-word passages that an earlier document also has, and a digest of the rest."""
     cut = passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document that overlap an earlier one, and a digest of the text without them."""
+    cut = lines.remove_shared_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "lines_before", "lines_removed",
+                      F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = pages.extract_main_text(_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
