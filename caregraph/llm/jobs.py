@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.llm import decontaminate, lines, mixing, pages, passages, quality, simhash
+from caregraph.llm import decontaminate, licenses, lines, mixing, pages, passages, quality, secrets, simhash
 from caregraph.llm.text_tables import saved
 
 
@@ -78,3 +78,26 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = pages.extract_main_text(_table(spark, tables_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of those with a known pattern, and the list of all."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != "opaque")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names or quotes, and where it names them."""
+    found = licenses.find_licenses(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+                        F.array_join("name_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
