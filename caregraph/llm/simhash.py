@@ -16,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregraph.llm.components import component_roots
-from caregraph.llm.text_tables import LOWER, map_texts, saved
+from caregraph.llm.text_tables import LOWER, map_texts, saved, text_key
 
 SEED = 42
 
@@ -170,3 +170,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4, shar
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "root").select("print", "component_id")
     return rows.join(named, "print").select("doc_id", "print", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
+    """The row of each near-duplicate group with the smallest ``doc_id``, in all columns of ``docs``.
+
+    Ids are taken to be unique: of rows that repeat an id, one stays. A row without an id stays only if
+    its group has no other.
+    """
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle, bits)
+    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(text_key()))
+    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["_first"]), "left_semi")
+    return kept.select("*", place.alias("_place")).filter("_place = 1").select(*docs.columns)
