@@ -114,7 +114,7 @@ def page_pieces(page: str) -> Iterator[Piece]:
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(m[3])) if m[3] else ""
         if tag in ARTICLE:
             in_article = True
-        elif not out and (names or tag in STOPS) and tag != "body":
+        elif not out and (names or not in_article and tag in STOPS) and tag != "body":
             branches = (*branches, f"{branches[-1] if branches else ''}/{tag}.{names}")
         stack.append((tag, out or _side(tag, names, in_article), branches, in_article))
 
@@ -126,7 +126,10 @@ def main_text(page: str, low: Iterable[str] = ()) -> str:
     are decoded, and white space inside a block becomes one space.
     """
     low = frozenset(low)
-    pieces = [p for p in page_pieces(page) if not low.intersection(p.branches)]
+    return _joined([p for p in page_pieces(page) if not low.intersection(p.branches)])
+
+
+def _joined(pieces: list[Piece]) -> str:
     if any(p.in_article and not p.text.isspace() for p in pieces):
         pieces = [p for p in pieces if p.in_article]
     blocks: dict[int, list[str]] = {}
@@ -136,14 +139,17 @@ def main_text(page: str, low: Iterable[str] = ()) -> str:
     return "\n".join(x for x in lines if x)
 
 
-def _shown(page: str) -> list[tuple[str, int]]:
-    """What each branch of a page shows, as a hash of its text."""
-    texts: dict[str, list[str]] = {}
-    for p in page_pieces(page):
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(" ".join(text.split()).encode(), digest_size=8).digest(), signed=True)
+
+
+def _shown(page: str) -> tuple[int, list[dict]]:
+    """Hashes of a page's article and of what each of its branches shows."""
+    pieces, texts = list(page_pieces(page)), {}
+    for p in pieces:
         for b in p.branches:
             texts.setdefault(b, []).append(p.text)
-    return [(b, int.from_bytes(hashlib.blake2b(" ".join("".join(t).split()).encode(errors="replace"), digest_size=8).digest(),
-                               "big", signed=True)) for b, t in texts.items()]
+    return _hash(_joined(pieces)), [{"branch": b, "shows": _hash("".join(t))} for b, t in texts.items()]
 
 
 def host_of(url: str = "url") -> F.Column:
@@ -154,17 +160,19 @@ def host_of(url: str = "url") -> F.Column:
 def low_branches(pages: DataFrame, worth: float = 0.2, least_pages: int = 5) -> DataFrame:
     """``host, low``: the branches of each host whose worth is under ``worth``.
 
-    ``pages`` has ``host`` and ``html``. A branch is judged if at least ``least_pages`` pages have it;
-    on fewer, sameness says little.
+    ``pages`` has ``host`` and ``html``. Pages with the same article count once, so that copies don't
+    make it look like a notice. A branch is judged if at least ``least_pages`` pages have it; on fewer,
+    sameness says little.
     """
     def shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[{"branch": b, "shows": s} for b, s in _shown(p or "")] for p in batch.column(1).to_pylist()]
+            articles, found = zip(*(_shown(p or "") for p in batch.column(1).to_pylist()), strict=True) if batch.num_rows else ((), ())
             kind = pa.list_(pa.struct({"branch": pa.string(), "shows": pa.int64()}))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], names=["host", "found"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(articles, pa.int64()), pa.array(found, kind)],
+                                             names=["host", "article", "found"])
 
-    each = (pages.select("host", "html").mapInArrow(shown, "host string, found array<struct<branch: string, shows: long>>")
-            .select("host", F.inline("found")))
+    rows = pages.select("host", "html").mapInArrow(shown, "host string, article long, found array<struct<branch: string, shows: long>>")
+    each = rows.filter(F.size("found") > 0).dropDuplicates(["host", "article"]).select("host", F.inline("found"))
     counts = each.groupBy("host", "branch", "shows").agg(F.count("*").alias("n"))
     entropy = F.log2(F.sum("n")) - F.sum(F.col("n") * F.log2("n")) / F.sum("n")
     judged = counts.groupBy("host", "branch").agg(F.sum("n").alias("pages"), (entropy / F.log2(F.sum("n"))).alias("worth"))
