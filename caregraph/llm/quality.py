@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.llm.text_tables import filter_texts, map_texts, saved
+from caregraph.llm.text_tables import filter_texts, hashed_sample, map_texts, saved
 
 #: Characters whose shares of a text are measured, one group per measure.
 CHARACTER_GROUPS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -73,9 +73,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_per_label: int = 20_0
     counts = {r.quality: r["count"] for r in labelled.groupBy("quality").count().collect()}
     if len(counts) < 2:
         return QualityModel(np.zeros(N_MEASURES), np.ones(N_MEASURES), np.zeros(N_MEASURES))
-    order = [F.xxhash64("doc_id"), "doc_id", "measures"]
-    poor, good = (np.array([r.measures for r in labelled.filter(F.col("quality") == q).orderBy(*order)
-                            .limit(sample_per_label).select("measures").collect()]) for q in (0, 1))
+    poor, good = (np.array([r.measures for r in hashed_sample(labelled.filter(F.col("quality") == q), "doc_id", sample_per_label,
+                                                              counts[q]).select("measures").collect()]) for q in (0, 1))
     both = np.vstack([poor, good])
     model = QualityModel(both.mean(0), both.std(0) + 1e-6, np.zeros(N_MEASURES))
     rng = np.random.default_rng(seed)

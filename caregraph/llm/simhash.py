@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregraph.llm.components import component_roots
-from caregraph.llm.text_tables import LOWER, map_texts, saved, text_key
+from caregraph.llm.text_tables import LOWER, hashed_sample, map_texts, saved, text_key
 
 SEED = 42
 
@@ -145,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4, shar
     rows = saved(fingerprints(docs, shingle), "fingerprints")
     distinct = saved(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     n = distinct.count()
-    sample = distinct.select("print").orderBy(F.xxhash64("print"), "print").limit(sample_size).toPandas()
+    sample = hashed_sample(distinct.select("print"), "print", sample_size, n).toPandas()
     prints = np.ascontiguousarray(sample["print"].to_numpy(np.int64)).view(np.uint64)
     tree, shards = build_tree(prints, max(shard_size * len(prints) // max(n, 1), 1), bits, np.random.default_rng(seed))
 

@@ -76,3 +76,14 @@ def filter_texts(df: DataFrame, fn: Callable[[list[bytes]], pa.Array], text_col:
 def text_key(text_col: str = "text") -> F.Column:
     """Tells apart rows that repeat an id with another text; null counts as empty."""
     return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
+def hashed_sample(df: DataFrame, by: str, most: int, count: int) -> DataFrame:
+    """At most ``most`` of the ``count`` rows of ``df``: those whose hash of ``by`` is smallest.
+
+    Rows with a hash well beyond the last one needed are dropped before the sort, so that tasks don't
+    each send as many rows as are wanted in all.
+    """
+    place = F.xxhash64(by)
+    reach = min(1.0, (2 * most + 1000) / max(count, 1))
+    return df.filter(place <= F.lit(int(-2**63 + reach * (2**64 - 2048)))).orderBy(place, *df.columns).limit(most)
