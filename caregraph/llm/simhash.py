@@ -1,17 +1,17 @@
 """SimHash near-duplicates: fingerprints of texts, linked where few bits differ.
 
-The distinct fingerprints are split into shards by a vantage-point tree: at each node, those
-within a radius of the node's point go inside, the others outside. Two fingerprints that differ
-in at most ``bits`` places can be parted by the radius only if the outer one lies within ``bits``
-beyond it (triangle inequality), so such outer ones visit the inside as well. Each linked pair
-thus meets in some shard, where the same tree is continued in memory down to small groups that
-are compared pair by pair. A group of links leaves a shard as a star, never as all its pairs.
+The distinct fingerprints are searched with vantage-point trees. At a tree's top, distance is
+counted on a part of the 64 bits only: with one part more than the bits that may differ, every
+linked pair has distance 0 in some part, so each part's tree sends a fingerprint to one branch and
+prunes all others. Below, all bits count: those within a radius of a node's point go inside, the
+others outside. The radius can part a linked pair only if the outer one lies at most that many
+bits beyond it (triangle inequality), so such outer ones visit the inside as well. Small groups are
+compared pair by pair. Links leave a group as stars, never as all its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregraph.llm.components import component_roots
-from caregraph.llm.text_tables import LOWER, hashed_sample, map_texts, saved, text_key
+from caregraph.llm.text_tables import LOWER, map_texts, saved, text_key
 
 SEED = 42
 
@@ -53,15 +53,6 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return map_texts(docs, made, "print long")
 
 
-class Node(NamedTuple):
-    """A node of the tree; a side that is a number is a shard."""
-
-    point: np.uint64
-    radius: int
-    inside: Node | int
-    outside: Node | int
-
-
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Differing bits."""
     return np.bitwise_count(a ^ b)
@@ -69,7 +60,7 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _split(prints: np.ndarray, bits: int, rng: np.random.Generator) -> tuple[np.uint64, int] | None:
     """The point and radius that leave the largest side smallest, of a few points tried."""
-    best, least = None, 0.95 * len(prints)
+    best, least = None, 0.9 * len(prints)
     for point in rng.choice(prints, min(8, len(prints)), replace=False):
         upto = np.cumsum(np.bincount(distance(prints, point), minlength=65 + bits))
         inside, outside = upto[bits:65 + bits], len(prints) - upto[:65]
@@ -80,30 +71,16 @@ def _split(prints: np.ndarray, bits: int, rng: np.random.Generator) -> tuple[np.
     return best
 
 
-def build_tree(sample: np.ndarray, shard: int, bits: int, rng: np.random.Generator) -> tuple[Node | int, int]:
-    """A tree over sampled fingerprints, split until at most ``shard`` of them are left; its shards."""
-    count = 0
-
-    def grow(prints: np.ndarray) -> Node | int:
-        nonlocal count
-        cut = _split(prints, bits, rng) if len(prints) > shard else None
-        if cut is None:
-            count += 1
-            return count - 1
-        far = distance(prints, cut[0])
-        return Node(*cut, grow(prints[far <= cut[1] + bits]), grow(prints[far > cut[1]]))
-
-    return grow(sample), count
-
-
-def shards_of(tree: Node | int, prints: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that some of the fingerprints go to or visit, with these."""
-    if isinstance(tree, Node):
-        far = distance(prints, tree.point)
-        yield from shards_of(tree.inside, prints[far <= tree.radius + bits], bits)
-        yield from shards_of(tree.outside, prints[far > tree.radius], bits)
-    elif len(prints):
-        yield tree, prints
+def leaves(prints: np.ndarray, group: int, bits: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """The groups that a tree over the fingerprints ends in, visitors from beyond a radius included."""
+    cut = _split(prints, bits, rng) if len(prints) > group else None
+    if cut is None:
+        yield prints
+    else:
+        point, radius = cut
+        far = distance(prints, point)
+        yield from leaves(prints[far <= radius + bits], group, bits, rng)
+        yield from leaves(prints[far > radius], group, bits, rng)
 
 
 def link_all(prints: np.ndarray, bits: int, block: int = 1024) -> np.ndarray:
@@ -123,47 +100,49 @@ def link_all(prints: np.ndarray, bits: int, block: int = 1024) -> np.ndarray:
             return label
 
 
-def link_shard(prints: np.ndarray, bits: int, rng: np.random.Generator, group: int = 1024) -> Iterator[np.ndarray]:
-    """Rows ``a, b`` that connect the distinct fingerprints of a shard as their links do."""
-    tree, _ = build_tree(prints, group, bits, rng)
-    for _, some in shards_of(tree, prints, bits):
+def link_shard(prints: np.ndarray, bits: int, rng: np.random.Generator, group: int = 4096) -> Iterator[np.ndarray]:
+    """Rows ``a, b`` that connect distinct fingerprints as their links do."""
+    for some in leaves(prints, group, bits, rng):
         label = link_all(some, bits)
         linked = label != np.arange(len(some))
         if linked.any():
             yield np.stack([some[linked], some[label[linked]]], 1)
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4, shard_size: int = 50_000,
-                          sample_size: int = 100_000, seed: int = 5) -> DataFrame:
+def link_cells(cells: np.ndarray, prints: np.ndarray, bits: int, rng: np.random.Generator) -> np.ndarray:
+    """Links among the fingerprints of each cell, as rows ``a, b``."""
+    order = np.argsort(cells, kind="stable")
+    cells, prints = cells[order], prints[order]
+    edge = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1], [True]]))
+    found = [np.empty((0, 2), np.uint64)]
+    for a, b in zip(edge, edge[1:], strict=False):
+        if b - a > 1:
+            found += link_shard(prints[a:b], bits, rng)
+    return np.concatenate(found)
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4, shard_size: int = 50_000, seed: int = 5) -> DataFrame:
     """``doc_id, print, component_id`` per row of ``docs (doc_id, text)``.
 
     Fingerprints link if they differ in at most ``bits`` bits, and ``component_id`` is the smallest
     id that links lead to, the row's own included. Null texts are empty ones, and all texts without
     words link to each other; a null id is never the smallest unless the whole group has no other.
-    The tree is built on at most ``sample_size`` distinct fingerprints; all of them are searched.
+    A task handles about ``shard_size`` fingerprints at a time.
     """
     rows = saved(fingerprints(docs, shingle), "fingerprints")
     distinct = saved(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    n = distinct.count()
-    sample = hashed_sample(distinct.select("print"), "print", sample_size, n).toPandas()
-    prints = np.ascontiguousarray(sample["print"].to_numpy(np.int64)).view(np.uint64)
-    tree, shards = build_tree(prints, max(shard_size * len(prints) // max(n, 1), 1), bits, np.random.default_rng(seed))
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column(0).to_numpy().view(np.uint64)
-            for shard, some in shards_of(tree, own, bits):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), shard)), pa.array(some.view(np.int64))],
-                                                 names=["shard", "print"])
+    shards = 1 + distinct.count() // shard_size
+    cuts = [64 * k // (bits + 1) for k in range(bits + 2)]
+    cells = [F.struct(F.lit(k).alias("part"), F.shiftrightunsigned("print", a).bitwiseAND((1 << b - a) - 1 if b - a < 64 else -1).alias("cell"))
+             for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
 
     def linked(table: pa.Table) -> pa.Table:
-        own = table["print"].to_numpy().view(np.uint64)
-        found = [*link_shard(own, bits, np.random.default_rng(seed)), np.empty((0, 2), np.uint64)]
-        pairs = np.concatenate(found).view(np.int64)
+        prints = table["print"].to_numpy().view(np.uint64)
+        pairs = link_cells(table["cell"].to_numpy(), prints, bits, np.random.default_rng(seed)).view(np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    spread_out = distinct.select("print").mapInArrow(spread, "shard long, print long")
-    links = spread_out.groupBy("shard").applyInArrow(linked, "a long, b long")
+    spread = distinct.select("print", F.inline(F.array(*cells)))
+    links = spread.groupBy("part", F.pmod("cell", F.lit(shards)).alias("shard")).applyInArrow(linked, "a long, b long")
     roots = component_roots(links)
     grouped = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
