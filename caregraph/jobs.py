@@ -8,8 +8,6 @@ output write below the session's shared checkpoint folder (``caregraph.sources.s
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.operators.compare import same_rows
@@ -17,7 +15,7 @@ from caregraph.plans import cleaning, cohorts, etl, evaluation, evidence, graph_
 from caregraph.plans.graph import Graph, build_graph
 from caregraph.sources import graph_files, schemas
 from caregraph.sources.storage import run_dir
-from caregraph.sources.tables import read_table, read_tables
+from caregraph.sources.tables import read_table, read_tables, table_path
 
 
 def raw_tables(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
@@ -31,13 +29,10 @@ def cleaned_tables(spark: SparkSession, tables_dir: str, names=None) -> dict[str
 _STORED_GRAPHS: dict[tuple, str] = {}
 
 
-def _input_stamp(tables_dir: str) -> tuple:
-    """Modification times of the raw table files, when they are visible as local files."""
-    stamp = []
-    for name in schemas.CLINICAL:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        stamp.append(os.path.getmtime(path) if os.path.exists(path) else None)
-    return tuple(stamp)
+def _input_stamp(spark: SparkSession, tables_dir: str) -> tuple:
+    """Names, sizes and modification times of the raw table files, on any storage that Spark reads."""
+    files = spark.read.format("binaryFile").load([table_path(tables_dir, name) for name in schemas.CLINICAL])
+    return tuple(sorted(tuple(r) for r in files.select("path", "length", "modificationTime").collect()))
 
 
 def graph_of(spark: SparkSession, tables_dir: str) -> Graph:
@@ -48,7 +43,7 @@ def graph_of(spark: SparkSession, tables_dir: str) -> Graph:
     unchanged input) read those tables back. Questions therefore run against the stored graph,
     as they would against a loaded graph store, and the stored tables cut the plan lineage.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), _input_stamp(tables_dir))
+    key = (spark.sparkContext.applicationId, _input_stamp(spark, tables_dir))
     folder = _STORED_GRAPHS.get(key)
     if folder is None:
         folder = run_dir(spark, "graph")
@@ -334,10 +329,17 @@ def graph_build(spark, tables_dir):
 
 
 def graph_load(spark, tables_dir):
-    """Build the graph into a fresh store folder, read it back and report node and edge counts."""
-    g = graph_of(spark, tables_dir)
+    """Build the graph into a fresh store folder, read it back and report node and edge counts.
+
+    An id offered twice within a label is loaded once. Beside the store lie ``repeated_ids`` and
+    ``dropped_edges``, the edges without a start or end node.
+    """
+    cleaned = cleaned_tables(spark, tables_dir)
+    g, repeated = graph_store.with_unique_ids(graph_of(spark, tables_dir))
     folder = run_dir(spark, "graph_load")
     graph_store.write_graph(g, folder)
+    repeated.write.parquet(folder + "/repeated_ids")
+    graph_store.resolve_endpoints_report(cleaned, graph_store.read_graph(spark, folder)).write.parquet(folder + "/dropped_edges")
     return graph_store.graph_load_counts(graph_store.read_graph(spark, folder))
 
 

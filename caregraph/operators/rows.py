@@ -10,28 +10,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregraph.sources.storage import cut_lineage
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: str, agg) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], place: Column, agg) -> DataFrame:
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(agg(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_kept"))
+    picked = df.groupBy(*keys).agg(agg(F.struct(*[F.col(c) for c in others]), place).alias("_kept"))
     out = picked.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in others])
     return out.select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = "_row") -> DataFrame:
-    """One row per key: the row with the smallest ``order``. Null keys count as equal."""
-    return _pick(df, keys, order, F.min_by)
+    """One row per key: the row with the smallest ``order``. Null keys count as equal.
+
+    A row whose ``order`` is null is kept only if its key has no other.
+    """
+    return _pick(df, keys, F.struct(F.col(order).isNull(), F.col(order)), F.min_by)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: str = "_row") -> DataFrame:
-    """One row per key: the row with the largest ``order`` (its nulls included)."""
-    return _pick(df, keys, order, F.max_by)
+    """One row per key: the row with the largest ``order`` (its nulls included).
+
+    A row whose ``order`` is null is kept only if its key has no other.
+    """
+    return _pick(df, keys, F.struct(F.col(order).isNotNull(), F.col(order)), F.max_by)
 
 
 def number_in_order(df: DataFrame, order_col: str, out_col: str = "index") -> DataFrame:

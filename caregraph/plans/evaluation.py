@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
+from caregraph.functions.text import strip
+
 SET_KINDS = ("set", "ordered_list")
 
 
@@ -87,11 +89,14 @@ VERDICT = StructType([StructField("equivalent", BooleanType()), StructField("sco
 
 def parse_verdict(reply) -> F.Column:
     """A stored judge reply as ``struct<equivalent, score>``: trimmed, an optional surrounding
-    code fence removed, read as a JSON object; anything unreadable gives false and 0."""
-    text = F.trim(reply)
+    code fence removed, read as one JSON object; anything unreadable, also text after the object,
+    gives false and 0."""
+    text = strip(reply)
     fenced = F.regexp_extract(text, r"(?s)^```(?:json|JSON)?\s*(.*?)\s*```$", 1)
     body = F.when(text.rlike(r"(?s)^```.*```$"), fenced).otherwise(text)
-    obj = F.when(body.startswith("{"), F.from_json(body, VERDICT, {"mode": "PERMISSIVE"}))
+    # As the only item of an array the object must be the whole text; from_json alone ignores what follows it.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    obj = F.when(body.startswith("{") & alone, F.from_json(body, VERDICT, {"mode": "PERMISSIVE"}))
     return F.struct(F.coalesce(obj["equivalent"], F.lit(False)).alias("equivalent"),
                     F.coalesce(obj["score"], F.lit(0.0)).alias("score"))
 

@@ -32,20 +32,24 @@ def batch_retrieve(g: Graph, requests: DataFrame, kinds=None) -> DataFrame:
 
     Rows keep the question's own order (ties by all columns) and at most ``row_limit`` of them
     (20 when null) are returned, numbered from 1. A kind with no question gives one row with
-    ``row_no`` 0 and an error.
+    ``row_no`` 0 and an error. Parts that ask the same with the same parameters are answered once.
     """
     kinds = kinds or cohorts.BATCHED
     parts = request_parts(requests)
-    limits = parts.select(*KEY, F.coalesce("row_limit", F.lit(DEFAULT_ROW_LIMIT)).alias("_limit"))
+    asked = F.to_json(F.struct("subject_id", "hadm_id", "term"))
+    limits = parts.select(F.col("kind").alias("_kind"), asked.alias("_asked"), *KEY,
+                          F.coalesce("row_limit", F.lit(DEFAULT_ROW_LIMIT)).alias("_limit"))
     outs = []
     for kind, fn in kinds.items():
-        params = parts.filter(F.col("kind") == kind).select(*KEY, "subject_id", "hadm_id", "term")
+        params = (parts.filter(F.col("kind") == kind)
+                  .select(asked.alias("request_id"), F.lit(1).alias("part_no"), "subject_id", "hadm_id", "term").distinct())
         ans = fn(g, params)
         cols = [c for c in ans.columns if c not in (*KEY, "_ord")]
         order = [F.col("_ord")] + [F.col(c) for c in cols if not dict(ans.dtypes)[c].startswith("array")]
         ranked = ans.withColumn("row_no", F.row_number().over(Window.partitionBy(*KEY).orderBy(*order)))
         result = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
-        outs.append(ranked.select(*KEY, F.col("row_no").cast("int"), result.alias("result"),
+        outs.append(ranked.select(F.lit(kind).alias("_kind"), F.col("request_id").alias("_asked"),
+                                  F.col("row_no").cast("int"), result.alias("result"),
                                   F.lit(None).cast("string").alias("error")))
     unknown = parts.filter(~F.coalesce(F.col("kind").isin(*kinds), F.lit(False))).select(
         *KEY, F.lit(0).alias("row_no"), F.lit(None).cast("string").alias("result"),
@@ -53,8 +57,8 @@ def batch_retrieve(g: Graph, requests: DataFrame, kinds=None) -> DataFrame:
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
-    out = out.join(limits, KEY).filter(F.col("row_no") <= F.col("_limit")).drop("_limit")
-    return out.unionByName(unknown)
+    out = out.join(limits, ["_kind", "_asked"]).filter(F.col("row_no") <= F.col("_limit"))
+    return out.select(*KEY, "row_no", "result", "error").unionByName(unknown)
 
 
 # ---------------------------------------------------------------- node and edge catalogs
@@ -114,7 +118,12 @@ def node_captions(g: Graph) -> DataFrame:
                                           F.coalesce("title", "code", "id").alias("caption")))
     for part in parts:
         out = part if out is None else out.unionByName(part)
-    return out.select("id", "label", truncate_text("caption", 37, "...").alias("caption"))
+    return out.select("id", "label", short_caption(F.col("caption")).alias("caption"))
+
+
+def short_caption(caption: Column) -> Column:
+    """A caption of at most 40 characters: longer ones keep their first 37 and get '...'."""
+    return F.when(F.length(caption) > 40, F.concat(F.substring(caption, 1, 37), F.lit("..."))).otherwise(caption)
 
 
 # ---------------------------------------------------------------- evidence of answers
@@ -138,8 +147,10 @@ def evidence_paths(g: Graph, requests: DataFrame, max_paths: int = 30) -> DataFr
            "outlier_lab_count": "HAS_LAB_RESULT", "flagged_lab_count": "HAS_LAB_RESULT"}
     paths = []
     pk = parts.filter(F.col("kind").isin(*PATIENT_KINDS, "admission_diagnoses")).select(
-        *KEY, "kind", F.concat(F.lit("p_"), F.col("subject_id").cast("string")).alias("patient"))
+        *KEY, "kind", "hadm_id", F.concat(F.lit("p_"), F.col("subject_id").cast("string")).alias("patient"))
     base = pk.join(had, "patient")
+    other_stay = (F.col("kind") == "admission_diagnoses") & (F.col("stay") != F.concat(F.lit("a_"), F.col("hadm_id").cast("string")))
+    base = base.filter(~F.coalesce(other_stay, F.lit(False)))
     paths.append(base.filter(F.col("kind") == "admission_count").select(
         *KEY, F.array("patient", "stay").alias("nodes"), F.array("e1").alias("edges")))
     for kind, etype in hop.items():

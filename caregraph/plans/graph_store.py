@@ -39,6 +39,21 @@ def write_graph(g: Graph, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "name string, kind string, rows bigint")
 
 
+def with_unique_ids(g: Graph) -> tuple[Graph, DataFrame]:
+    """The graph with one node per label and id, and the ``label, id, rows`` that were offered more than once.
+
+    Of several nodes with one id the largest by their properties, compared in column order, stays.
+    """
+    out, repeated = Graph(edges=dict(g.edges)), None
+    for label, df in g.nodes.items():
+        props = F.struct(*[c for c in df.columns if c != "id"])
+        merged = df.groupBy("id").agg(F.max(props).alias("_props"), F.count(F.lit(1)).alias("rows"))
+        out.nodes[label] = merged.select("id", "_props.*")
+        part = merged.filter("rows > 1").select(F.lit(label).alias("label"), "id", "rows")
+        repeated = part if repeated is None else repeated.unionByName(part)
+    return out, repeated
+
+
 def read_graph(spark, folder: str) -> Graph:
     g = Graph()
     for label in NODE_LABELS:

@@ -64,7 +64,8 @@ def value_distribution(name: str, df: DataFrame, columns: Sequence[tuple[str, in
     # Every column's groups, the null group included, add up to all rows of the table.
     counts = counts.withColumn("_all", F.sum("count").over(Window.partitionBy("column")))
     keep = F.create_map(*[x for c, n in columns for x in (F.lit(c), F.lit(n))])
-    ranked = top_per_group(counts, ["column"], [F.col("count").desc(), F.col("value").asc_nulls_first()], 8, "rank")
+    ranked = top_per_group(counts, ["column"], [F.col("count").desc(), F.col("value").asc_nulls_first()],
+                           max(n for _, n in columns), "rank")
     ranked = ranked.filter(F.col("rank") <= keep[F.col("column")])
     return ranked.select(F.lit(name).alias("table"), "column", F.col("rank").cast("int"), "value", "count",
                       (F.col("count") * 100.0 / F.col("_all")).alias("pct"))

@@ -27,12 +27,17 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read ``{tables_dir}/{name}.parquet`` with its declared schema (columns not declared pass through)."""
+    """Read ``{tables_dir}/{name}.parquet`` with its declared schema (columns not declared pass through).
+
+    A table without a ``_row`` column gets each row's position in its files.
+    """
     schema = schema or schemas.ALL.get(name)
     reader = spark.read
     df = reader.parquet(table_path(tables_dir, name))
     if schema is None:
         return df
+    if "_row" in schema.names and "_row" not in df.columns:
+        df = attach_file_position(df)
     present = set(df.columns)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present
             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
