@@ -158,7 +158,9 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, bits: int = 4) ->
     its group has no other.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle, bits)
-    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(text_key()))
-    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["_first"]), "left_semi")
-    return kept.select("*", place.alias("_place")).filter("_place = 1").select(*docs.columns)
+    named = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)))
+    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(named.alias("_name")).distinct()
+    # The join and the numbering deal out rows by the same column, so texts are shuffled once.
+    place = F.row_number().over(Window.partitionBy("_name").orderBy(text_key()))
+    kept = docs.withColumn("_name", named).join(firsts, "_name", "left_semi")
+    return kept.withColumn("_place", place).filter("_place = 1").select(*docs.columns)
