@@ -7,6 +7,7 @@ Spark combines partial counts on every task before a single small shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from caregraph.functions.text import is_blank, nan_to_null
 from caregraph.operators.rows import top_per_group
+from caregraph.sources.storage import cut_lineage
 
 
 def _null(df: DataFrame, c: str):
@@ -73,13 +75,28 @@ def value_distribution(name: str, df: DataFrame, columns: Sequence[tuple[str, in
 
 def numeric_summary(column: str, values: DataFrame) -> DataFrame:
     """n, min, quartiles (linear interpolation), median, max and mean of one numeric column,
-    nulls and NaN dropped."""
+    nulls and NaN dropped.
+
+    Values are counted, and the counts are added up over ranges of values. A quartile lies at a known
+    position, so only the two neighbours of each position are looked up; no task holds all values.
+    """
     v = nan_to_null(F.col(column).cast("double"))
-    kept = values.select(v.alias("v")).filter(F.col("v").isNotNull())
-    out = kept.agg(
-        F.count("v").alias("n"), F.min("v").alias("min"),
-        F.percentile("v", F.lit(0.25)).alias("q25"), F.percentile("v", F.lit(0.5)).alias("median"),
-        F.percentile("v", F.lit(0.75)).alias("q75"), F.max("v").alias("max"), F.avg("v").alias("mean"))
+    counts = values.select(v.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(counts.repartitionByRange("v").select("*", F.spark_partition_id().alias("_part")))
+    # One row per partition: how many values lie in the ranges before it.
+    ranges = counts.groupBy("_part").agg(F.sum("n").alias("_in"))
+    before = F.sum("_in").over(Window.orderBy("_part")) - F.col("_in")
+    upto = F.sum("n").over(Window.partitionBy("_part").orderBy("v"))
+    placed = counts.join(F.broadcast(ranges.select("_part", before.alias("_before"))), "_part").withColumn("_upto", F.col("_before") + upto)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    quartiles = {}
+    for name, share in (("q25", 0.25), ("median", 0.5), ("q75", 0.75)):
+        place = share * (total - 1)
+        low, high = (F.min(F.when(F.col("_upto") > int(k), F.col("v"))) for k in (place, math.ceil(place)))
+        quartiles[name] = low + (high - low) * F.lit(place - int(place))
+    out = placed.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.min("v").alias("min"), *[q.alias(k) for k, q in quartiles.items()],
+        F.max("v").alias("max"), F.try_divide(F.sum(F.col("v") * F.col("n")), F.sum("n")).alias("mean"))
     return out.select(F.lit(column).alias("column"), F.col("n").cast("bigint"), "min", "q25", "median", "q75",
                       "max", "mean")
 
