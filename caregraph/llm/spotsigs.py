@@ -8,11 +8,14 @@ of too different a size can't be alike, so they are told apart by size alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregraph.llm.text_tables import saved
+
 #: Common words of English, German, French and Spanish.
 COMMON_WORDS = ("a an and are as at be by for from in is it of on or that the this to was with "
                 "als auf aus das dem den der des die ein eine ist im in mit nicht sich und von zu für "
@@ -61,3 +64,37 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 def fingerprint_documents(docs: DataFrame, chain: int = CHAIN) -> DataFrame:
     """``docs`` with the column ``signatures``, made from ``text``; a column of that name is replaced."""
     return docs.withColumn("signatures", signatures(F.col("text"), chain))
+
+
+def similar_documents(docs: DataFrame, least: float = 0.8, chain: int = CHAIN) -> tuple[DataFrame, DataFrame]:
+    """All documents whose fingerprints are ``least`` (over 0, up to 1) alike, as two tables.
+
+    ``members (doc_id, class_id)`` has one row per document; documents with equal fingerprints form
+    one class. ``pairs (class_a, class_b, likeness)`` has every two classes that are alike, once.
+
+    Two sets that are alike share one of their rarest signatures, and their sizes differ little. So
+    only the rarest ones of each set are looked up, among sets of its own range of sizes and the next.
+    """
+    prints = saved(fingerprint_documents(docs, chain).select("doc_id", F.xxhash64("signatures").alias("class_id"), "signatures"),
+                   "spot_signatures")
+    sets = saved(prints.groupBy("class_id").agg(F.first("signatures").alias("signatures")), "spot_classes")
+
+    each = sets.select("class_id", F.explode("signatures").alias("signature"))
+    held = each.groupBy("signature").agg(F.count("*").alias("held")).filter("held > 1")
+    shared = each.join(held, "signature").groupBy("class_id").agg(F.sort_array(F.collect_list(F.struct("held", "signature"))).alias("shared"))
+    size = F.size("signatures")
+    looked_up = size - F.ceil(F.lit(least) * size - 1e-9) + 1 - (size - F.size("shared"))
+    rare = (sets.join(shared, "class_id").filter(looked_up > 0)
+            .select("class_id", size.alias("size"), F.explode(F.slice("shared", F.lit(1), looked_up.cast("int"))).alias("rare"))
+            .select("class_id", "size", "rare.signature", F.floor(F.log("size") / (1e-9 - math.log(least))).alias("range")))
+    small = rare.select(F.col("class_id").alias("class_a"), F.col("size").alias("size_a"), "signature",
+                        F.explode(F.array(F.col("range"), F.col("range") + 1)).alias("range"))
+    large = rare.withColumnsRenamed({"class_id": "class_b", "size": "size_b"})
+    in_order = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("class_a") < F.col("class_b")))
+    found = (small.join(large, ["signature", "range"]).filter(in_order & (F.col("size_a") >= F.lit(least) * F.col("size_b") - 1e-9))
+             .select("class_a", "class_b").distinct())
+
+    a, b = (sets.select(F.col("class_id").alias(f"class_{x}"), F.col("signatures").alias(x)) for x in "ab")
+    pairs = (found.join(a, "class_a").join(b, "class_b")
+             .select("class_a", "class_b", likeness(F.col("a"), F.col("b"), least).alias("likeness")).filter(F.col("likeness") >= least))
+    return prints.select("doc_id", "class_id"), pairs
