@@ -1,9 +1,8 @@
 """Entry points: one function per job, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds one Parquet file per raw table, named after the table. Every job reads the
-raw tables it needs, applies the cleaning recipes and, for graph questions, builds the graph in
-the same lazy plan, so Spark prunes columns and pushes filters down to the scans. Jobs that save
-output write below the session's shared checkpoint folder (``caregraph.sources.storage``).
+raw tables it needs and applies the cleaning recipes; graph questions run on stored graph tables,
+which are built when a job first uses them. Jobs that save output write below the session's shared checkpoint folder (``caregraph.sources.storage``).
 """
 
 from __future__ import annotations
@@ -12,44 +11,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.operators.compare import same_rows
 from caregraph.plans import cleaning, cohorts, etl, evaluation, evidence, graph_store, lineage, profiling, quality
-from caregraph.plans.graph import Graph, build_graph
+from caregraph.plans.graph import BUILDERS, Graph, build_graph
 from caregraph.sources import graph_files, schemas
 from caregraph.sources.storage import run_dir
-from caregraph.sources.tables import read_table, read_tables, table_path
+from caregraph.sources.tables import TablesOnDemand, read_csv_sources, read_table, read_tables, table_path
 
 
 def raw_tables(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
     return read_tables(spark, tables_dir, names or list(schemas.CLINICAL))
 
 
-def cleaned_tables(spark: SparkSession, tables_dir: str, names=None) -> dict[str, DataFrame]:
-    return cleaning.clean_all(raw_tables(spark, tables_dir, names))
+def cleaned_tables(spark: SparkSession, tables_dir: str) -> TablesOnDemand:
+    """The seven cleaned tables; a raw table is only read if its cleaned one is used."""
+    return TablesOnDemand(schemas.CLINICAL, lambda name: cleaning.RECIPES[name](read_table(spark, tables_dir, name)))
 
 
-_STORED_GRAPHS: dict[tuple, str] = {}
+_STORED_TABLES: dict[tuple, str] = {}
 
 
-def _input_stamp(spark: SparkSession, tables_dir: str) -> tuple:
-    """Names, sizes and modification times of the raw table files, on any storage that Spark reads."""
-    files = spark.read.format("binaryFile").load([table_path(tables_dir, name) for name in schemas.CLINICAL])
-    return tuple(sorted(tuple(r) for r in files.select("path", "length", "modificationTime").collect()))
+def _input_stamps(spark: SparkSession, tables_dir: str) -> dict[str, tuple]:
+    """Names, sizes and modification times of each raw table's files, on any storage that Spark reads."""
+    present = table_path(tables_dir, "{" + ",".join(schemas.CLINICAL) + "}")
+    files = spark.read.format("binaryFile").load(present).select("path", "length", "modificationTime").collect()
+    return {name: tuple(sorted(tuple(r) for r in files if f"/{name}.parquet" in r.path)) for name in schemas.CLINICAL}
 
 
 def graph_of(spark: SparkSession, tables_dir: str) -> Graph:
-    """The graph built from the raw tables in ``tables_dir``, stored once per session.
+    """The graph of the raw tables in ``tables_dir``, whose tables are stored once per session.
 
-    The first call cleans the tables, builds the graph and writes its eleven tables to a new
-    folder under the shared checkpoint directory; later calls in the same session (for the same,
-    unchanged input) read those tables back. Questions therefore run against the stored graph,
-    as they would against a loaded graph store, and the stored tables cut the plan lineage.
+    A node or edge table is built when it is first used, from only the raw tables it depends on, and
+    written to a new folder under the shared checkpoint directory. Later uses in the same session
+    read it back as long as those raw tables are unchanged.
     """
-    key = (spark.sparkContext.applicationId, _input_stamp(spark, tables_dir))
-    folder = _STORED_GRAPHS.get(key)
-    if folder is None:
-        folder = run_dir(spark, "graph")
-        graph_store.write_graph(build_graph(cleaned_tables(spark, tables_dir)), folder)
-        _STORED_GRAPHS[key] = folder
-    return graph_store.read_graph(spark, folder)
+    stamps = _input_stamps(spark, tables_dir)
+
+    def store(name: str, build) -> DataFrame:
+        key = (spark.sparkContext.applicationId, name, *[stamps[raw] for raw in BUILDERS[name][0]])
+        if key not in _STORED_TABLES:
+            path = graph_store.table_folder(run_dir(spark, "graph"), name)
+            graph_store.write_table(build(), path)
+            _STORED_TABLES[key] = path
+        return spark.read.parquet(_STORED_TABLES[key])
+
+    return build_graph(cleaned_tables(spark, tables_dir), store)
 
 
 def requests_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +162,11 @@ def etl_run(spark, tables_dir):
     return etl.etl_run(spark, raw_tables(spark, tables_dir), run_dir(spark, "etl_run"))
 
 
+def etl_run_from_csv(spark, raw_dir):
+    """The cleaning run on CSV exports (plain or gzip) instead of Parquet tables."""
+    return etl.etl_run(spark, read_csv_sources(spark, raw_dir), run_dir(spark, "etl_run"))
+
+
 def cleaned_roundtrip(spark, tables_dir):
     return etl.cleaned_roundtrip(spark, raw_tables(spark, tables_dir), run_dir(spark, "cleaned_roundtrip"))
 
@@ -167,7 +176,7 @@ def lineage_records(spark, tables_dir):
     raw = raw_tables(spark, tables_dir)
     counts = lineage.step_counts(raw, cleaning.clean_prescriptions(raw["prescriptions"]))
     records = lineage.lineage_records(spark, counts)
-    records.write.mode("overwrite").parquet(run_dir(spark, "lineage_records"))
+    records.write.parquet(run_dir(spark, "lineage_records"))
     return records
 
 
@@ -193,7 +202,7 @@ def quality_report(spark, tables_dir):
     """All 45 rules on the seven cleaned tables; the report is saved as a table."""
     report = quality.quality_report(cleaned_tables(spark, tables_dir))
     path = run_dir(spark, "quality_report")
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -201,9 +210,9 @@ def quality_suite(spark, tables_dir):
     """Pass or fail per cleaned table and overall; the per-rule report is saved beside it."""
     report = quality.quality_report(cleaned_tables(spark, tables_dir))
     path = run_dir(spark, "quality_suite")
-    report.write.mode("overwrite").parquet(path + "/report")
+    report.write.parquet(path + "/report")
     summary = quality.quality_suite(spark.read.parquet(path + "/report"))
-    summary.write.mode("overwrite").parquet(path + "/summary")
+    summary.write.parquet(path + "/summary")
     return spark.read.parquet(path + "/summary")
 
 
@@ -320,11 +329,10 @@ belongs_to_category_edges = _edge("BELONGS_TO_CATEGORY")
 def graph_build(spark, tables_dir):
     """Build and write the eleven node and edge tables; report rows per table. Edges dropped for
     a missing end are written beside them."""
-    cleaned = cleaned_tables(spark, tables_dir)
-    g = build_graph(cleaned)
-    folder = run_dir(spark, "graph_build")
-    report = graph_store.write_graph(g, folder)
-    graph_store.resolve_endpoints_report(cleaned, g).write.mode("overwrite").parquet(folder + "/rejected_edges")
+    cleaned, folder = cleaned_tables(spark, tables_dir), run_dir(spark, "graph_build")
+    g = build_graph(cleaned, lambda name, build: graph_store.write_table(build(), graph_store.table_folder(folder, name)))
+    report = graph_store.table_sizes(g)
+    graph_store.resolve_endpoints_report(cleaned, g).write.parquet(folder + "/rejected_edges")
     return report
 
 
@@ -356,13 +364,11 @@ def graph_schema_sample(spark, tables_dir):
 
 
 def resolve_endpoints(spark, tables_dir):
-    cleaned = cleaned_tables(spark, tables_dir)
-    return graph_store.resolve_endpoints_report(cleaned, build_graph(cleaned))
+    return graph_store.resolve_endpoints_report(cleaned_tables(spark, tables_dir), graph_of(spark, tables_dir))
 
 
 def merge_edges(spark, tables_dir):
-    cleaned = cleaned_tables(spark, tables_dir)
-    return graph_store.merge_edges_report(cleaned, build_graph(cleaned))
+    return graph_store.merge_edges_report(cleaned_tables(spark, tables_dir), graph_of(spark, tables_dir))
 
 
 def append_edges(spark, tables_dir):
@@ -480,7 +486,7 @@ def validation_scorecard(spark, tables_dir):
     """Score every case and write the scorecard as a JSON results file."""
     card = evaluation.validation_scorecard(*_cases(spark, tables_dir))
     path = run_dir(spark, "validation_scorecard")
-    card.write.mode("overwrite").json(path)
+    card.write.json(path)
     return card
 
 

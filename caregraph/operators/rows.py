@@ -32,6 +32,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "_row") -> DataF
     return _pick(df, keys, F.struct(F.col(order).isNull(), F.col(order)), F.min_by)
 
 
+def drop_rare_repeats(df: DataFrame, key: str, order: str = "_row") -> DataFrame:
+    """The same rows as ``keep_first(df, [key], order)``, for a wide table in which few keys repeat.
+
+    Repeated keys are found from the key column alone, and only their rows are aggregated. The others
+    pass a join, through which Spark still drops the columns that a query doesn't use.
+    """
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).filter("_n > 1").select("_key")
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    return df.join(repeated, same, "left_anti").unionByName(keep_first(df.join(repeated, same, "left_semi"), [key], order))
+
+
 def keep_last(df: DataFrame, keys: Sequence[str], order: str = "_row") -> DataFrame:
     """One row per key: the row with the largest ``order`` (its nulls included).
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregraph.functions.text import WHITESPACE, blank_to_null, nan_to_null, strip
-from caregraph.operators.rows import keep_first
+from caregraph.operators.rows import drop_rare_repeats, keep_first
 
 UNKNOWN = "UNKNOWN"
 
@@ -92,7 +92,7 @@ def clean_labevents(labevents: DataFrame) -> DataFrame:
         "valuenum": nan_to_null("valuenum"),
     })
     out = out.withColumn("valuenum_outlier", outlier_mark())
-    return keep_first(out, ["labevent_id"])
+    return drop_rare_repeats(out, "labevent_id")
 
 
 def require_text(df: DataFrame, column: str, junk=("", "nan")) -> DataFrame:
@@ -130,11 +130,6 @@ RECIPES = {
 }
 
 
-def clean_all(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Clean every table present in ``raw`` by its recipe."""
-    return {name: RECIPES[name](df) for name, df in raw.items() if name in RECIPES}
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _WS = "'" + WHITESPACE + "'"

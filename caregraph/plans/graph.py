@@ -18,6 +18,7 @@ which broadcasts a side only when its measured size is below the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from caregraph.functions.text import prefixed_id
 from caregraph.operators.rows import keep_last, number_in_order
+from caregraph.sources.tables import TablesOnDemand
 
 NODE_LABELS = ("Patient", "Admission", "Diagnosis", "LabTest", "Medication", "ICD_Category")
 EDGE_TYPES = ("HAD_ADMISSION", "HAS_DIAGNOSIS", "HAS_LAB_RESULT", "HAS_PRESCRIPTION", "BELONGS_TO_CATEGORY")
@@ -32,8 +34,8 @@ EDGE_TYPES = ("HAD_ADMISSION", "HAS_DIAGNOSIS", "HAS_LAB_RESULT", "HAS_PRESCRIPT
 
 @dataclass
 class Graph:
-    nodes: dict[str, DataFrame] = field(default_factory=dict)
-    edges: dict[str, DataFrame] = field(default_factory=dict)
+    nodes: Mapping[str, DataFrame] = field(default_factory=dict)
+    edges: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def register(self, prefix: str = "") -> Graph:
         """Expose every node and edge table as a temporary view for ad hoc SQL."""
@@ -180,45 +182,68 @@ def merge_edges(candidates: DataFrame, props: list[str]) -> DataFrame:
     return keep_last(candidates.select("src", "dst", *props, "_row"), ["src", "dst"]).drop("_row")
 
 
-def build_graph(cleaned: dict[str, DataFrame]) -> Graph:
-    """Build all node and edge tables from the cleaned tables (lazily; nothing runs here)."""
-    p, a, dx = cleaned["patients"], cleaned["admissions"], cleaned["diagnoses_icd"]
-    lab, rx = cleaned["labevents"], cleaned["prescriptions"]
-    d_icd, d_lab = cleaned["d_icd_diagnoses"], cleaned["d_labitems"]
+def _had_admission(cleaned: Mapping[str, DataFrame], g: Graph) -> DataFrame:
+    kept = resolve_endpoints(had_admission_candidates(cleaned["admissions"]), g.nodes["Patient"], g.nodes["Admission"])
+    return merge_edges(kept, []).select(_edge_id("HAD_ADMISSION").alias("edge_id"), "src", "dst")
 
+
+def _has_diagnosis(cleaned: Mapping[str, DataFrame], g: Graph) -> DataFrame:
+    kept = resolve_endpoints(has_diagnosis_candidates(cleaned["diagnoses_icd"]), g.nodes["Admission"], g.nodes["Diagnosis"])
+    return merge_edges(kept, ["seqNum"]).select(_edge_id("HAS_DIAGNOSIS").alias("edge_id"), "src", "dst", "seqNum")
+
+
+def _has_lab_result(cleaned: Mapping[str, DataFrame], g: Graph) -> DataFrame:
+    kept = resolve_endpoints(has_lab_result_candidates(cleaned["labevents"]), g.nodes["Admission"], g.nodes["LabTest"])
+    return kept.select(_edge_id("HAS_LAB_RESULT", "_row").alias("edge_id"), "src", "dst", "value", "flag", "chartTime",
+                       "refRangeLower", "refRangeUpper", "valueuom", "outlier")
+
+
+def _has_prescription(cleaned: Mapping[str, DataFrame], g: Graph) -> DataFrame:
+    kept = resolve_endpoints(has_prescription_candidates(cleaned["prescriptions"], g.nodes["Medication"]),
+                             g.nodes["Admission"], g.nodes["Medication"])
+    return kept.select(_edge_id("HAS_PRESCRIPTION", "_row").alias("edge_id"), "src", "dst", "drugType", "doseVal",
+                       "doseUnit", "route", "startTime", "stopTime")
+
+
+def _belongs_to_category(cleaned: Mapping[str, DataFrame], g: Graph) -> DataFrame:
+    pairs = belongs_to_category_candidates(g.nodes["Diagnosis"]).distinct()
+    return pairs.select(_edge_id("BELONGS_TO_CATEGORY").alias("edge_id"), "src", "dst")
+
+
+#: Per graph table: the raw tables it depends on, and how it is built from the cleaned tables and other graph tables.
+BUILDERS = {
+    "Patient": (["patients"], lambda c, g: patient_nodes(c["patients"])),
+    "Admission": (["admissions"], lambda c, g: admission_nodes(c["admissions"])),
+    "Diagnosis": (["diagnoses_icd", "d_icd_diagnoses"], lambda c, g: diagnosis_nodes(c["diagnoses_icd"], c["d_icd_diagnoses"])),
+    "LabTest": (["d_labitems"], lambda c, g: labtest_nodes(c["d_labitems"])),
+    "Medication": (["prescriptions"], lambda c, g: medication_nodes(c["prescriptions"])),
+    "ICD_Category": (["diagnoses_icd", "d_icd_diagnoses"], lambda c, g: category_nodes(g.nodes["Diagnosis"], c["d_icd_diagnoses"])),
+    "HAD_ADMISSION": (["patients", "admissions"], _had_admission),
+    "HAS_DIAGNOSIS": (["admissions", "diagnoses_icd", "d_icd_diagnoses"], _has_diagnosis),
+    "HAS_LAB_RESULT": (["admissions", "labevents", "d_labitems"], _has_lab_result),
+    "HAS_PRESCRIPTION": (["admissions", "prescriptions"], _has_prescription),
+    "BELONGS_TO_CATEGORY": (["diagnoses_icd", "d_icd_diagnoses"], _belongs_to_category),
+}
+
+
+def build_graph(cleaned: Mapping[str, DataFrame], store: Callable[[str, Callable[[], DataFrame]], DataFrame] | None = None) -> Graph:
+    """The graph of the cleaned tables. A table is built when it is first asked for, with those it refers to.
+
+    ``store(name, build)`` may save what ``build()`` returns, or return a copy saved before; tables
+    that refer to it then start from the copy.
+    """
     g = Graph()
-    g.nodes["Patient"] = patient_nodes(p)
-    g.nodes["Admission"] = admission_nodes(a)
-    g.nodes["Diagnosis"] = diagnosis_nodes(dx, d_icd)
-    g.nodes["LabTest"] = labtest_nodes(d_lab)
-    g.nodes["Medication"] = medication_nodes(rx)
-    g.nodes["ICD_Category"] = category_nodes(g.nodes["Diagnosis"], d_icd)
-
-    had = resolve_endpoints(had_admission_candidates(a), g.nodes["Patient"], g.nodes["Admission"])
-    had = merge_edges(had, [])
-    g.edges["HAD_ADMISSION"] = had.select(_edge_id("HAD_ADMISSION").alias("edge_id"), "src", "dst")
-
-    hd = resolve_endpoints(has_diagnosis_candidates(dx), g.nodes["Admission"], g.nodes["Diagnosis"])
-    hd = merge_edges(hd, ["seqNum"])
-    g.edges["HAS_DIAGNOSIS"] = hd.select(_edge_id("HAS_DIAGNOSIS").alias("edge_id"), "src", "dst", "seqNum")
-
-    hl = resolve_endpoints(has_lab_result_candidates(lab), g.nodes["Admission"], g.nodes["LabTest"])
-    g.edges["HAS_LAB_RESULT"] = hl.select(
-        _edge_id("HAS_LAB_RESULT", "_row").alias("edge_id"), "src", "dst", "value", "flag", "chartTime",
-        "refRangeLower", "refRangeUpper", "valueuom", "outlier")
-
-    hp = resolve_endpoints(has_prescription_candidates(rx, g.nodes["Medication"]), g.nodes["Admission"],
-                           g.nodes["Medication"])
-    g.edges["HAS_PRESCRIPTION"] = hp.select(
-        _edge_id("HAS_PRESCRIPTION", "_row").alias("edge_id"), "src", "dst", "drugType", "doseVal", "doseUnit",
-        "route", "startTime", "stopTime")
-
-    bc = belongs_to_category_candidates(g.nodes["Diagnosis"]).distinct()
-    g.edges["BELONGS_TO_CATEGORY"] = bc.select(_edge_id("BELONGS_TO_CATEGORY").alias("edge_id"), "src", "dst")
+
+    def table(name: str) -> DataFrame:
+        def build() -> DataFrame:
+            return BUILDERS[name][1](cleaned, g)
+        return store(name, build) if store else build()
+
+    g.nodes, g.edges = TablesOnDemand(NODE_LABELS, table), TablesOnDemand(EDGE_TYPES, table)
     return g
 
 
-def edge_candidates(cleaned: dict[str, DataFrame], g: Graph) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
+def edge_candidates(cleaned: Mapping[str, DataFrame], g: Graph) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
     """Per edge type with an existence check: (candidates, start nodes, end nodes)."""
     return {
         "HAD_ADMISSION": (had_admission_candidates(cleaned["admissions"]), g.nodes["Patient"], g.nodes["Admission"]),

@@ -18,25 +18,32 @@ from caregraph.operators.rows import keep_last
 from caregraph.plans.graph import EDGE_TYPES, NODE_LABELS, Graph, edge_candidates, rejected_endpoints
 
 
-def write_graph(g: Graph, folder: str) -> DataFrame:
-    """Write every node and edge table (overwrite) and report ``name, kind, rows``.
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write one node or edge table to a new folder and read it back.
 
     Rows are sorted by id (nodes) or start node (edges) within each output file, so the Parquet
     min/max statistics let lookups of one patient or stay skip most row groups; the sort is local
-    to each task, with no extra shuffle. Row counts are observed while writing, so they cost no
-    second scan.
+    to each task, with no extra shuffle.
     """
-    from pyspark.sql import Observation
-    spark = next(iter(g.nodes.values())).sparkSession
-    rows = []
-    for kind, tables in (("node", g.nodes), ("edge", g.edges)):
-        for name, df in tables.items():
-            obs = Observation(f"rows_{name}")
-            ordered = df.sortWithinPartitions("id" if kind == "node" else "src")
-            ordered.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-                os.path.join(folder, kind, name))
-            rows.append((name, kind, int(obs.get["n"])))
-    return spark.createDataFrame(rows, "name string, kind string, rows bigint")
+    df.sortWithinPartitions("src" if "src" in df.columns else "id").write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def table_folder(folder: str, name: str) -> str:
+    return os.path.join(folder, "node" if name in NODE_LABELS else "edge", name)
+
+
+def write_graph(g: Graph, folder: str) -> DataFrame:
+    """Write every node and edge table below a new folder and report ``name, kind, rows``."""
+    for name, df in [*g.nodes.items(), *g.edges.items()]:
+        write_table(df, table_folder(folder, name))
+    return table_sizes(read_graph(df.sparkSession, folder))
+
+
+def table_sizes(g: Graph) -> DataFrame:
+    """``name, kind, rows`` of every table of a stored graph; counting reads only the files' footers."""
+    rows = [(name, kind, df.count()) for kind, tables in (("node", g.nodes), ("edge", g.edges)) for name, df in tables.items()]
+    return g.nodes["Patient"].sparkSession.createDataFrame(rows, "name string, kind string, rows bigint")
 
 
 def with_unique_ids(g: Graph) -> tuple[Graph, DataFrame]:

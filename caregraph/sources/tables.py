@@ -7,6 +7,7 @@ position in its source files, which is what "first" and "last" mean throughout t
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,26 @@ NULL_TOKENS = (
 )
 
 
+class TablesOnDemand(Mapping):
+    """Tables by name, each made by ``make(name)`` when it is first read."""
+
+    def __init__(self, names: Iterable[str], make: Callable[[str], DataFrame]):
+        self._names, self._make, self._made = list(names), make, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._made:
+            self._made[name] = self._make(name)
+        return self._made[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -124,13 +145,7 @@ def read_csv_table(
     return cleaned.select(*cols, *extra)
 
 
-def read_csv_sources(spark: SparkSession, raw_dir: str, register: bool = True) -> dict[str, DataFrame]:
-    """Read the seven raw clinical tables from ``{raw_dir}/{name}.csv.gz`` (or ``.csv``)."""
-    out = {}
-    for name, schema in schemas.CLINICAL.items():
-        gz = os.path.join(raw_dir, f"{name}.csv.gz")
-        path = gz if os.path.exists(gz) else os.path.join(raw_dir, f"{name}.csv")
-        out[name] = read_csv_table(spark, path, schema)
-        if register:
-            out[name].createOrReplaceTempView(name)
-    return out
+def read_csv_sources(spark: SparkSession, raw_dir: str) -> Mapping[str, DataFrame]:
+    """The seven raw clinical tables from ``{raw_dir}/{name}.csv`` or ``.csv.gz``, each read when first used."""
+    return TablesOnDemand(schemas.CLINICAL, lambda name: read_csv_table(
+        spark, os.path.join(raw_dir, name + ".{csv,csv.gz}"), schemas.CLINICAL[name]))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregraph import jobs
-from caregraph.operators.rows import keep_first, keep_last
+from caregraph.operators.rows import drop_rare_repeats, keep_first, keep_last
 from caregraph.plans import cohorts, evaluation, evidence, graph_store, profiling
 from caregraph.plans.graph import Graph
 from caregraph.sources.storage import run_dir
@@ -30,6 +30,30 @@ def test_rows_without_an_order_are_kept_last(spark):
     assert {r.k: r.v for r in keep_last(df, ["k"]).collect()} == {1: "a", 2: "d"}
 
 
+def test_rare_repeats_go_as_in_plain_deduplication(spark):
+    rows = [(1, "a", 4), (1, "b", 2), (None, "c", 9), (None, "d", 3), (2, "e", 1), (3, "f", 5), (3, "f", 5), (4, None, None)]
+    df = spark.createDataFrame(rows, "k int, v string, _row long")
+    got = sorted(map(str, drop_rare_repeats(df, "k").collect()))
+    assert got == sorted(map(str, keep_first(df, ["k"]).collect())) and len(got) == 5
+
+
+def test_graph_tables_need_only_their_own_sources(spark, sf0001):
+    folder = run_dir(spark, "few_tables")
+    for name in ("patients", "admissions"):
+        spark.read.parquet(table_path(sf0001, name)).write.parquet(table_path(folder, name))
+    assert jobs.patient_nodes(spark, folder).count() == jobs.patient_nodes(spark, sf0001).count() > 0
+    patient = jobs.had_admission_edges(spark, folder).select(F.substring_index("src", "_", -1).cast("long")).first()[0]
+    assert cohorts.ask(jobs.graph_of(spark, folder), spark, cohorts.admission_count, subject_id=patient).count() == 1
+
+
+def test_cleaning_run_gives_the_same_from_csv(spark, sf0001):
+    folder = run_dir(spark, "csv_export")
+    for name in jobs.schemas.CLINICAL:
+        (read_table(spark, sf0001, name).coalesce(1).write.option("header", True).option("escape", '"')
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(os.path.join(folder, f"{name}.csv")))
+    assert jobs.etl_run_from_csv(spark, folder).collect() == jobs.etl_run(spark, sf0001).collect()
+
+
 def test_more_than_eight_top_values(spark):
     df = spark.range(40).select((F.col("id") % 20).cast("string").alias("v"))
     assert profiling.value_distribution("t", df, [("v", 12)]).count() == 12
