@@ -84,7 +84,8 @@ def abnormal_by_stay_label(g: Graph, flag: str = "abnormal") -> DataFrame:
     return labs.join(lab_labels(g), "labtest").groupBy("stay", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _formulary(name: Column) -> Column:
+def in_formulary(name: Column) -> Column:
+    """Whether a drug name lacks the mark of drugs outside the formulary."""
     return ~F.lower(name).startswith("*nf")
 
 
@@ -143,7 +144,7 @@ def patient_medications(g: Graph, params: DataFrame) -> DataFrame:
     hp = g.edges["HAS_PRESCRIPTION"].select(F.col("src").alias("stay"), F.col("dst").alias("medication"))
     meds = g.nodes["Medication"].select(F.col("id").alias("medication"), "drugName")
     used = patient_stays(g, params).join(hp, "stay").select(*KEY, "medication").distinct()
-    out = used.join(meds, "medication").filter(_formulary(F.col("drugName"))).select(*KEY, "drugName").distinct()
+    out = used.join(meds, "medication").filter(in_formulary(F.col("drugName"))).select(*KEY, "drugName").distinct()
     return out.select(*KEY, "drugName", _ord(F.col("drugName")))
 
 
@@ -186,7 +187,7 @@ def formulary_drugs_for_condition(g: Graph, params: DataFrame) -> DataFrame:
     hp = g.edges["HAS_PRESCRIPTION"].select(F.col("src").alias("stay"), F.col("dst").alias("medication"))
     meds = g.nodes["Medication"].select(F.col("id").alias("medication"), "drugName")
     used = stays.join(hp, "stay").select(*KEY, "medication").distinct().join(meds, "medication")
-    out = used.filter(_formulary(F.col("drugName"))).select(*KEY, F.col("drugName").alias("medication"))
+    out = used.filter(in_formulary(F.col("drugName"))).select(*KEY, F.col("drugName").alias("medication"))
     return out.select(*KEY, "medication", _ord(F.col("medication")))
 
 

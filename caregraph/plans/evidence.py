@@ -8,13 +8,17 @@ captions for display, and bounded text contexts for answer writing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregraph.functions.text import strip, truncate_text
+from caregraph.functions.text import prefixed_id, strip, truncate_text
 from caregraph.operators.rows import keep_first, top_per_group
+from caregraph.operators.search import contains_join
 from caregraph.plans import cohorts
 from caregraph.plans.graph import Graph
+from caregraph.sources.storage import cut_lineage
 
 KEY = cohorts.KEY
 DEFAULT_ROW_LIMIT = 20
@@ -135,47 +139,104 @@ def _patient_parts(g: Graph, requests: DataFrame) -> DataFrame:
     return asked.join(g.nodes["Patient"].select(F.col("id").alias("patient")), "patient", "left_semi")
 
 
+def _hop(g: Graph, etype: str, start: str, end: str) -> DataFrame:
+    """Edges of one type as ``edge`` and their two ends by the given names."""
+    return g.edges[etype].select(F.col("edge_id").alias("edge"), F.col("src").alias(start), F.col("dst").alias(end))
+
+
+def _some(paths: DataFrame, most: int) -> DataFrame:
+    return top_per_group(paths, KEY, [F.col("edges"), F.col("nodes")], most, "path_no")
+
+
+def _extended(paths: DataFrame, hop: DataFrame, at: str, end: str) -> DataFrame:
+    """Each path joined with every hop at its node ``at``; ``end`` becomes a column and a node of the path."""
+    others = [c for c in paths.columns if c not in (at, "nodes", "edges")]
+    return paths.join(hop, at).select(*others, at, end, F.concat("nodes", F.array(end)).alias("nodes"),
+                                      F.concat("edges", F.array("edge")).alias("edges"))
+
+
+def _ended(paths: DataFrame, last: DataFrame, most: int) -> DataFrame:
+    """Paths to a stay, extended by ``last (edge, stay, end)``. Only ``most`` of those that can be extended
+    are, so a stay or patient with very many edges isn't expanded for every path."""
+    some = _some(paths.join(last, "stay", "left_semi"), most).drop("path_no")
+    return _extended(some, last, "stay", "end").select(*KEY, "nodes", "edges")
+
+
+def _general_paths(g: Graph, kind: str, most: int) -> DataFrame:
+    """The first paths, as ``nodes, edges``, of a question that has no parameters."""
+    coded, grouped = g.edges["HAS_DIAGNOSIS"], _hop(g, "BELONGS_TO_CATEGORY", "diagnosis", "category")
+    if kind == "top_categories":
+        paths = grouped.select(F.array("diagnosis", "category").alias("nodes"), F.array("edge").alias("edges"))
+        return paths.orderBy("edges").limit(most)
+    if kind == "age_by_primary_category":
+        coded = coded.filter("seqNum = 1").join(_hop(g, "HAD_ADMISSION", "patient", "src").select("src"), "src", "left_semi")
+    first = coded.orderBy("edge_id").limit(most).select(
+        F.col("src").alias("stay"), F.col("dst").alias("diagnosis"), F.array("src", "dst").alias("nodes"), F.array("edge_id").alias("edges"))
+    if kind == "age_by_primary_category":
+        first = _extended(first, _hop(g, "HAD_ADMISSION", "patient", "stay"), "stay", "patient")
+        first = _extended(first, grouped, "diagnosis", "category")
+    return first.select("nodes", "edges").orderBy("edges").limit(most)
+
+
 def evidence_paths(g: Graph, requests: DataFrame, max_paths: int = 30) -> DataFrame:
     """Up to ``max_paths`` path rows per request part, before any aggregation, as arrays of node
-    ids and edge ids. Patient questions walk Patient -> stay -> the question's edge type; condition
-    questions walk stay -> Diagnosis -> matching category."""
-    parts = request_parts(requests)
-    had = g.edges["HAD_ADMISSION"].select(F.col("edge_id").alias("e1"), F.col("src").alias("patient"),
-                                          F.col("dst").alias("stay"))
-    hop = {"patient_diagnoses": "HAS_DIAGNOSIS", "admission_diagnoses": "HAS_DIAGNOSIS",
-           "patient_summary": "HAS_DIAGNOSIS", "patient_medications": "HAS_PRESCRIPTION",
-           "outlier_lab_count": "HAS_LAB_RESULT", "flagged_lab_count": "HAS_LAB_RESULT"}
-    paths = []
-    pk = parts.filter(F.col("kind").isin(*PATIENT_KINDS, "admission_diagnoses")).select(
-        *KEY, "kind", "hadm_id", F.concat(F.lit("p_"), F.col("subject_id").cast("string")).alias("patient"))
-    base = pk.join(had, "patient")
-    other_stay = (F.col("kind") == "admission_diagnoses") & (F.col("stay") != F.concat(F.lit("a_"), F.col("hadm_id").cast("string")))
-    base = base.filter(~F.coalesce(other_stay, F.lit(False)))
-    paths.append(base.filter(F.col("kind") == "admission_count").select(
-        *KEY, F.array("patient", "stay").alias("nodes"), F.array("e1").alias("edges")))
-    for kind, etype in hop.items():
-        e = g.edges[etype]
-        if etype == "HAS_LAB_RESULT":
-            e = e.filter(F.col("outlier")) if kind == "outlier_lab_count" else e.filter(F.col("flag") == "abnormal")
-        e = e.select(F.col("edge_id").alias("e2"), F.col("src").alias("stay"), F.col("dst").alias("n2"))
-        paths.append(base.filter(F.col("kind") == kind).join(e, "stay").select(
-            *KEY, F.array("patient", "stay", "n2").alias("nodes"), F.array("e1", "e2").alias("edges")))
-    cond = parts.filter(F.col("kind").isin("formulary_drugs_for_condition", "drugs_for_condition",
-                                           "top_abnormal_labs_for_condition"))
-    params = cond.select(*KEY, "subject_id", "hadm_id", "term")
-    stays = cohorts.matching_diagnosis_stays(g, params)
-    hd = g.edges["HAS_DIAGNOSIS"].select(F.col("edge_id").alias("e1"), F.col("src").alias("stay"),
-                                         F.col("dst").alias("diagnosis"))
-    bc = g.edges["BELONGS_TO_CATEGORY"].select(F.col("edge_id").alias("e2"), F.col("src").alias("diagnosis"),
-                                               F.col("dst").alias("category"))
-    cats = cohorts.matching_categories(g, params)
-    paths.append(stays.join(hd, ["stay", "diagnosis"]).join(bc, "diagnosis").join(cats, [*KEY, "category"])
-                 .select(*KEY, F.array("stay", "diagnosis", "category").alias("nodes"),
-                         F.array("e1", "e2").alias("edges")))
-    out = paths[0]
-    for p in paths[1:]:
-        out = out.unionByName(p)
-    return top_per_group(out, KEY, [F.col("edges"), F.col("nodes")], max_paths, "path_no")
+    ids and edge ids, numbered from 1. Each question kind walks its own pattern:
+
+    * patient questions: Patient -> stay, then the diagnoses, drugs or marked lab results asked for;
+    * condition questions: matching category <- diagnosis <- stay, then the stay's drugs or abnormal
+      labs, and its Patient where the question starts from one;
+    * the drug profile: matching drug <- stay <- Patient, then the stay's diagnoses;
+    * a search: the matching nodes alone; questions without parameters: the first paths they count.
+
+    Parts that ask the same with the same parameters share one search.
+    """
+    asked = F.to_json(F.struct("kind", "subject_id", "hadm_id", "term")).alias("_asked")
+    parts = request_parts(requests).select(*KEY, "kind", "subject_id", "hadm_id", "term", asked)
+    one = cut_lineage(parts.groupBy("_asked", "kind", "subject_id", "hadm_id", "term").agg(F.min(F.struct(*KEY)).alias("_key"))
+                      .select("_key.*", "_asked", "kind", "subject_id", "hadm_id", "term"))
+
+    had = _hop(g, "HAD_ADMISSION", "patient", "stay")
+    diagnoses = _hop(g, "HAS_DIAGNOSIS", "stay", "end")
+    drugs = _hop(g, "HAS_PRESCRIPTION", "stay", "end")
+    meds = g.nodes["Medication"]
+    formulary = drugs.join(meds.filter(cohorts.in_formulary(F.col("drugName"))).select(F.col("id").alias("end")), "end", "left_semi")
+    labs = g.edges["HAS_LAB_RESULT"].select(F.col("edge_id").alias("edge"), F.col("src").alias("stay"), F.col("dst").alias("end"), "flag", "outlier")
+    abnormal, outliers = (labs.filter(rule).select("edge", "stay", "end") for rule in ("flag = 'abnormal'", "outlier"))
+
+    patients = one.filter(F.col("kind").isin(*PATIENT_KINDS, "admission_diagnoses")).select(
+        *KEY, "kind", "hadm_id", prefixed_id("p_", "subject_id").alias("patient"))
+    stays = _extended(patients.withColumns({"nodes": F.array("patient"), "edges": F.array().cast("array<string>")}), had, "patient", "stay")
+    stays = stays.filter((F.col("kind") != "admission_diagnoses") | F.col("hadm_id").isNull()
+                         | (F.col("stay") == prefixed_id("a_", "hadm_id")))
+    paths = [stays.filter("kind = 'admission_count'").select(*KEY, "nodes", "edges")]
+    for kinds, last in ((("patient_diagnoses", "admission_diagnoses", "patient_summary"), diagnoses), (("patient_medications",), drugs),
+                        (("outlier_lab_count",), outliers), (("flagged_lab_count",), abnormal)):
+        paths.append(_ended(stays.filter(F.col("kind").isin(*kinds)), last, max_paths))
+
+    coded = _hop(g, "HAS_DIAGNOSIS", "stay", "diagnosis")
+    for kind, last in (("formulary_drugs_for_condition", formulary), ("drugs_for_condition", drugs), ("top_abnormal_labs_for_condition", abnormal)):
+        found = cohorts.matching_categories(g, one.filter(F.col("kind") == kind)).withColumns(
+            {"nodes": F.array("category"), "edges": F.array().cast("array<string>")})
+        found = _extended(found, _hop(g, "BELONGS_TO_CATEGORY", "diagnosis", "category"), "category", "diagnosis")
+        found = _extended(found, coded, "diagnosis", "stay")
+        if kind != "formulary_drugs_for_condition":
+            found = _extended(found, had, "stay", "patient")
+        paths.append(_ended(found, last, max_paths))
+
+    named = contains_join(one.filter("kind = 'drug_cohort_profile'").select(*KEY, "term"), "term",
+                          meds.select(F.col("id").alias("end"), "drugName"), "drugName", ignore_case=False)
+    given = _extended(named.select(*KEY, "end", F.array("end").alias("nodes"), F.array().cast("array<string>").alias("edges")), drugs, "end", "stay")
+    paths.append(_ended(_extended(given.drop("end"), had, "stay", "patient"), diagnoses, max_paths))
+
+    searched = cohorts.search_conditions(g, one.filter("kind = 'search_conditions'"))
+    paths.append(searched.select(*KEY, F.array("node_id").alias("nodes"), F.array().cast("array<string>").alias("edges")))
+    for kind in cohorts.ORDERS:
+        first = _general_paths(g, kind, max_paths).withColumn("kind", F.lit(kind))
+        paths.append(one.select(*KEY, "kind").join(F.broadcast(first), "kind").select(*KEY, "nodes", "edges"))
+
+    found = _some(reduce(DataFrame.unionByName, paths), max_paths)
+    return found.join(one.select(*KEY, "_asked"), KEY).drop(*KEY).join(parts.select(*KEY, "_asked"), "_asked").select(
+        *KEY, "nodes", "edges", "path_no")
 
 
 def evidence_subgraph(g: Graph, requests: DataFrame, max_paths: int = 30) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from caregraph.plans import cohorts, graph, graph_store
+from caregraph.plans import cohorts, evidence, graph, graph_store
 
 
 def test_medication_ids_follow_code_point_order(spark):
@@ -93,3 +93,25 @@ def test_search_matches_short_and_long_terms(spark):
                                     ("r", 4, None, None, "x")], cohorts.PARAMS_SCHEMA)
     out = cohorts.search_conditions(g, params).groupBy("part_no").count().collect()
     assert sorted(map(tuple, out)) == [(1, 4), (2, 6), (4, 1)]
+
+
+def test_evidence_of_every_question_kind(spark):
+    want = [("admission_count", 1, None, None, "h1"), ("patient_diagnoses", 1, None, None, "h1 x1"), ("patient_summary", 2, None, None, "h2 x2 x3 x4"),
+            ("patient_medications", 2, None, None, "h2 r2"), ("outlier_lab_count", 1, None, None, "h1 l9"),
+            ("flagged_lab_count", 2, None, None, "h2 l0 l1 l2"), ("admission_diagnoses", 2, 2, None, "h2 x2 x3 x4"),
+            ("admission_diagnoses", 2, 1, None, ""), ("drugs_for_condition", None, None, "HEART", "b1 b2 h2 r2 x2 x3"),
+            ("formulary_drugs_for_condition", None, None, "heart", "b1 b2 r2 x2 x3"),
+            ("top_abnormal_labs_for_condition", None, None, "heart", "b1 b2 h2 l0 l1 l2 x2 x3"),
+            ("drug_cohort_profile", None, None, "Aspirin", "h1 h2 r1 r2 x1 x2 x3 x4"), ("drug_cohort_profile", None, None, "aspirin", ""),
+            ("search_conditions", None, None, "other", ""), ("top_categories", None, None, None, "b1 b2 b3"),
+            ("most_common_diagnoses", None, None, None, "x1 x2 x3 x4"), ("age_by_primary_category", None, None, None, "b1 b3 h1 h2 x1 x2"),
+            ("patient_diagnoses", 1, None, None, "h1 x1"), ("unheard_of", 1, None, None, "")]
+    asked = spark.createDataFrame([(f"r{i}", 1, *w[:4]) for i, w in enumerate(want)],
+                                  "request_id string, part_no int, kind string, subject_id long, hadm_id long, term string")
+    found = {}
+    for r in evidence.evidence_subgraph(small_graph(spark), asked).collect():
+        found.setdefault((r.request_id, r.element), []).append(r.id)
+    assert [" ".join(sorted(found.get((f"r{i}", "edge"), []))) for i in range(len(want))] == [w[4] for w in want]
+    assert sorted(found["r13", "node"]) == ["d_C_9", "icd_C_v9"] and sorted(found["r1", "node"]) == ["a_1", "d_C_9", "p_1"]
+    few = evidence.evidence_paths(small_graph(spark), asked, 2).groupBy("request_id").count().collect()
+    assert {r.request_id: r["count"] for r in few}["r10"] == 2 and max(r["count"] for r in few) == 2
