@@ -4,7 +4,8 @@ The pages of a host are merged into one tree: a branch is a path of elements wit
 A branch that shows the same on page after page (a notice, a sign-up box) is worth little; one that
 differs from page to page carries content. This worth is the entropy of what the branch shows,
 from 0 (always the same) to 1 (never twice the same). Each page then loses the branches of low
-worth, and those that HTML or their class names mark as something other than the article.
+worth, and the elements that by HTML's own rules are not the article, such as ``nav``. Class names
+are only a hint: a branch they mark as an advert or as comments goes too, unless it holds the article.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,9 +30,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript iframe noembed noframes xmp".split())
 
 #: Elements that are not part of a page's text or of its article.
-LEFT_OUT = frozenset("head nav footer aside form button select option datalist dialog menu template svg math canvas object "
+LEFT_OUT = frozenset("head nav footer aside button select option datalist dialog menu template svg math canvas object "
                      "audio video map".split()) | RAW
 
+#: Elements that no hint can mark and that are no branches of their own.
+WHOLE = frozenset("html body main article".split())
+
 #: Elements that start and end a block of text.
 BLOCK = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption "
                   "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section "
@@ -44,7 +49,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}, "tbody": {"thead", "tbody", "tr", "td", "th"}, "tfoot": {"tbody", "tr", "td", "th"}}
 STOPS = frozenset("article aside blockquote body div dl footer form header main nav ol section table ul".split())
 
-#: Words in a class, id or role that mark a part of the page as something other than the article.
+#: Words in a class, id or role that hint at something other than the article.
 SIDE_WORDS = frozenset("ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
                        "comments consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
                        "notice notification pagination popup promo promotion related reply replies share sharing sidebar "
@@ -56,47 +61,52 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Piece(NamedTuple):
-    """Text between two tags: its block's number, the branches it lies in, whether it is in an article."""
+    """Text between two tags: its block's number, the branches it lies in, whether it is in an article.
+
+    ``around`` and ``within`` are those of its branches that a hint marks, from outside and inside an article.
+    """
 
     text: str
     block: int
     branches: tuple[str, ...]
     in_article: bool
+    around: tuple[str, ...] = ()
+    within: tuple[str, ...] = ()
 
 
-def _side(tag: str, names: str, in_article: bool) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not in_article:
-        return True
+def _marked(tag: str, names: str, in_article: bool) -> bool:
+    if tag in WHOLE or tag == "form":
+        return tag == "form"
     words = {w.lower() for w in _WORD.findall(names)} if names else ()
     return bool(SIDE_WORDS.intersection(words)) or not in_article and "header" in words
 
 
 def page_pieces(page: str) -> Iterator[Piece]:
-    """The text of a page in order, without comments, markup and parts marked as not the article.
+    """The text of a page in order, without comments, markup and elements that are never the article.
 
     Missing end tags are supplied where HTML allows them to be missing; stray ones are ignored.
     """
-    # Each open element: tag, whether its text is left out, its branches, whether it is in an article.
-    stack: list[tuple[str, bool, tuple[str, ...], bool]] = [("", False, (), False)]
+    # Each open element: tag, whether its text is left out, and a piece's fields from its branches on.
+    stack: list[tuple[str, bool, tuple]] = [("", False, ((), False, (), ()))]
     block, at = 0, 0
     while at < len(page) and (m := _TOKEN.match(page, at)):
         at = m.end()
         tag = (m[2] or "").lower()
         if not tag:
             if m[0][0] != "<" or m[0] == "<":
-                _, out, branches, in_article = stack[-1]
+                _, out, place = stack[-1]
                 if not out:
-                    yield Piece(m[0], block, branches, in_article)
+                    yield Piece(m[0], block, *place)
             continue
         if tag in BLOCK:
             block += 1
         if m[1]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if place:
-                del stack[place:]
+            opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            if opened:
+                del stack[opened:]
             continue
         if tag == "br":
-            yield Piece(" ", block, stack[-1][2], stack[-1][3])
+            yield Piece(" ", block, *stack[-1][2])
         if tag in VOID:
             continue
         if tag in RAW:
@@ -110,13 +120,19 @@ def page_pieces(page: str) -> Iterator[Piece]:
                 break
             if stack[i][0] in STOPS:
                 break
-        _, out, branches, in_article = stack[-1]
+        _, out, (branches, in_article, around, within) = stack[-1]
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(m[3])) if m[3] else ""
+        out = out or tag in LEFT_OUT or tag == "header" and not in_article
+        marked = not out and _marked(tag, names, in_article)
         if tag in ARTICLE:
             in_article = True
-        elif not out and (names or not in_article and tag in STOPS) and tag != "body":
+        elif not out and tag not in WHOLE and (names or marked or not in_article and tag in STOPS):
             branches = (*branches, f"{branches[-1] if branches else ''}/{tag}.{names}")
-        stack.append((tag, out or _side(tag, names, in_article), branches, in_article))
+            if marked and in_article:
+                within = (*within, branches[-1])
+            elif marked:
+                around = (*around, branches[-1])
+        stack.append((tag, out, (branches, in_article, around, within)))
 
 
 def main_text(page: str, low: Iterable[str] = ()) -> str:
@@ -129,11 +145,40 @@ def main_text(page: str, low: Iterable[str] = ()) -> str:
     return _joined([p for p in page_pieces(page) if not low.intersection(p.branches)])
 
 
+def _size(pieces: Iterable[Piece]) -> int:
+    return sum(len(p.text.strip()) for p in pieces)
+
+
+def _unmarked(pieces: list[Piece], marks: str) -> list[Piece]:
+    """The pieces without marked branches; one with over half of the text holds the article and stays."""
+    if not any(getattr(p, marks) for p in pieces):
+        return pieces
+    sizes = Counter()
+    for p in pieces:
+        for b in getattr(p, marks):
+            sizes[b] += len(p.text.strip())
+    half = _size(pieces) / 2
+    kept = [p for p in pieces if all(sizes[b] > half for b in getattr(p, marks))]
+    return kept if _size(kept) else pieces
+
+
+def _article(pieces: list[Piece]) -> list[Piece]:
+    """The pieces of the article.
+
+    If all ``article`` elements lie in marked branches they may be teasers of other pages, so they
+    count only if they have more text than the rest of the page.
+    """
+    article = _unmarked([p for p in pieces if p.in_article], "around")
+    if not _size(p for p in article if not p.around):
+        rest = _unmarked(pieces, "around")
+        if _size(article) <= _size(p for p in rest if not p.in_article):
+            article = rest
+    return _unmarked(article, "within")
+
+
 def _joined(pieces: list[Piece]) -> str:
-    if any(p.in_article and not p.text.isspace() for p in pieces):
-        pieces = [p for p in pieces if p.in_article]
     blocks: dict[int, list[str]] = {}
-    for p in pieces:
+    for p in _article(pieces):
         blocks.setdefault(p.block, []).append(p.text)
     lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks.values())
     return "\n".join(x for x in lines if x)
@@ -144,12 +189,18 @@ def _hash(text: str) -> int:
 
 
 def _shown(page: str) -> tuple[int, list[dict]]:
-    """Hashes of a page's article and of what each of its branches shows."""
+    """Hashes of a page's article and of what each of its branches shows.
+
+    What is the article is not certain yet, as a long notice may look like it, so the text outside marked
+    branches tells pages apart too, or all text if there is none outside.
+    """
     pieces, texts = list(page_pieces(page)), {}
     for p in pieces:
         for b in p.branches:
             texts.setdefault(b, []).append(p.text)
-    return _hash(_joined(pieces)), [{"branch": b, "shows": _hash("".join(t))} for b, t in texts.items()]
+    plain = [p for p in pieces if not p.around and not p.within]
+    article = _joined(pieces) + "\n" + (_joined(plain) if _size(plain) else "".join(p.text for p in pieces))
+    return _hash(article), [{"branch": b, "shows": _hash("".join(t))} for b, t in texts.items()]
 
 
 def host_of(url: str = "url") -> F.Column:
