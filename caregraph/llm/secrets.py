@@ -2,7 +2,7 @@
 
 A tokenizer's vocabulary holds what is common in text, so words and names take few tokens and
 random strings many. A string with few characters per token is reported, unless it is a digest
-of a known length or an identifier built from words and numbers.
+of a known length or an identifier built from words and numbers. Words are told by their tokens too.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "opaque")
 
 #: Strings that may be secrets; shorter ones are too common to judge.
-STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 
 #: Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests.
 DIGEST_LENGTHS = frozenset([32, 40, 56, 64, 96, 128])
 _DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+_LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+|[+/_=-]+)(?:[+/_=-]+(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+|$))*")
 
 #: How the vocabulary's tokenizer splits text before it looks for tokens.
@@ -65,15 +66,25 @@ def known_spans(text: str) -> list[Span]:
     return found + [Span(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
+def is_identifier(text: str, ranks: bytes, chars_per_token: float = 2.2) -> bool:
+    """Whether a string is made of words and numbers, most of its letters being in words.
+
+    A word is one token, or has at least ``chars_per_token`` characters a token.
+    """
+    if not _IDENTIFIER.fullmatch(text):
+        return False
+    parts = [(len(x), len(tokenizer(ranks).encode_ordinary(x))) for x in _LETTERS.findall(text)]
+    return 2 * sum(n for n, tokens in parts if tokens == 1 or n >= chars_per_token * tokens) > sum(n for n, _ in parts)
+
+
 def opaque_spans(text: str, ranks: bytes, chars_per_token: float = 2.2) -> list[Span]:
-    """Strings with letters and digits that take over one token per ``chars_per_token`` characters."""
+    """Strings with letters that take over one token per ``chars_per_token`` characters."""
     out = []
     for m in STRING.finditer(text):
         x = m[0]
-        if (not re.search("[A-Za-z]", x) or len(x) in DIGEST_LENGTHS and _DIGEST.fullmatch(x) or _UUID.fullmatch(x)
-                or _IDENTIFIER.fullmatch(x)):
+        if not re.search("[A-Za-z]", x) or len(x) in DIGEST_LENGTHS and _DIGEST.fullmatch(x) or _UUID.fullmatch(x):
             continue
-        if len(x) < chars_per_token * len(tokenizer(ranks).encode_ordinary(x)):
+        if len(x) < chars_per_token * len(tokenizer(ranks).encode_ordinary(x)) and not is_identifier(x, ranks, chars_per_token):
             out.append(Span(*m.span(), "opaque"))
     return out
 
