@@ -11,12 +11,12 @@ compared pair by pair. Links leave a group as stars, never as all its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregraph.llm.components import component_roots
@@ -45,12 +45,12 @@ def fingerprint(text: bytes, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes())
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, print`` per row of ``docs (doc_id, text)``; the unsigned 64 bits are kept in a long."""
+def fingerprints(docs: DataFrame, shingle: int = 4, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and ``print`` per row of ``docs``; the unsigned 64 bits are kept in a long."""
     def made(texts: list[bytes]) -> dict:
         return {"print": pa.array(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))}
 
-    return map_texts(docs, made, "print long")
+    return map_texts(docs, made, "print long", keep)
 
 
 def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -121,16 +121,13 @@ def link_cells(cells: np.ndarray, prints: np.ndarray, bits: int, rng: np.random.
     return np.concatenate(found)
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4, shard_size: int = 50_000, seed: int = 5) -> DataFrame:
-    """``doc_id, print, component_id`` per row of ``docs (doc_id, text)``.
+def linked_prints(rows: DataFrame, first: Column, bits: int = 4, shard_size: int = 50_000, seed: int = 5) -> DataFrame:
+    """``print, first, root`` per distinct fingerprint of ``rows``; those that links connect share a root.
 
-    Fingerprints link if they differ in at most ``bits`` bits, and ``component_id`` is the smallest
-    id that links lead to, the row's own included. Null texts are empty ones, and all texts without
-    words link to each other; a null id is never the smallest unless the whole group has no other.
-    A task handles about ``shard_size`` fingerprints at a time.
+    ``first`` is an aggregate over the rows of a fingerprint. A task handles about ``shard_size``
+    fingerprints at a time.
     """
-    rows = saved(fingerprints(docs, shingle), "fingerprints")
-    distinct = saved(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    distinct = saved(rows.groupBy("print").agg(first.alias("first")), "distinct_fingerprints")
     shards = 1 + distinct.count() // shard_size
     cuts = [64 * k // (bits + 1) for k in range(bits + 2)]
     cells = [F.struct(F.lit(k).alias("part"), F.shiftrightunsigned("print", a).bitwiseAND((1 << b - a) - 1 if b - a < 64 else -1).alias("cell"))
@@ -144,9 +141,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4, shar
     spread = distinct.select("print", F.inline(F.array(*cells)))
     links = spread.groupBy("part", F.pmod("cell", F.lit(shards)).alias("shard")).applyInArrow(linked, "a long, b long")
     roots = component_roots(links)
-    grouped = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return distinct.join(roots, distinct["print"] == roots["node"], "left").select(
+        "print", "first", F.coalesce("root", "print").alias("root"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4, shard_size: int = 50_000, seed: int = 5) -> DataFrame:
+    """``doc_id, print, component_id`` per row of ``docs (doc_id, text)``.
+
+    Fingerprints link if they differ in at most ``bits`` bits, and ``component_id`` is the smallest
+    id that links lead to, the row's own included. Null texts are empty ones, and all texts without
+    words link to each other; a null id is never the smallest unless the whole group has no other.
+    """
+    rows = saved(fingerprints(docs, shingle), "fingerprints")
+    grouped = linked_prints(rows, F.min("doc_id"), bits, shard_size, seed)
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(smallest, "root").select("print", "component_id")
     return rows.join(named, "print").select("doc_id", "print", "component_id")
 
@@ -154,13 +162,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, bits: int = 4, shar
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """The row of each near-duplicate group with the smallest ``doc_id``, in all columns of ``docs``.
 
-    Ids are taken to be unique: of rows that repeat an id, one stays. A row without an id stays only if
-    its group has no other.
+    Ids may be missing or repeat: every group keeps one row. A row without an id stays only if its group
+    has no other.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle, bits)
-    named = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)))
-    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(named.alias("_name")).distinct()
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), text_key().alias("text_key"))
+    rows = saved(fingerprints(docs.select(name.alias("_name"), "text"), shingle, ["_name"]), "fingerprints")
+    firsts = linked_prints(rows, F.min("_name"), bits).groupBy("root").agg(F.min("first").alias("_name")).select("_name")
     # The join and the numbering deal out rows by the same column, so texts are shuffled once.
-    place = F.row_number().over(Window.partitionBy("_name").orderBy(text_key()))
-    kept = docs.withColumn("_name", named).join(firsts, "_name", "left_semi")
+    place = F.row_number().over(Window.partitionBy("_name").orderBy("_name"))
+    kept = docs.withColumn("_name", name).join(firsts, "_name", "left_semi")
     return kept.withColumn("_place", place).filter("_place = 1").select(*docs.columns)
