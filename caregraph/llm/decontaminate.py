@@ -2,8 +2,8 @@
 
 Each batch of documents is one shard. Its words become numbers, and the places where a benchmark
 passage could start are sorted by the words that follow them: a suffix array. Every suffix of
-every benchmark item is then narrowed down in it by binary search, word by word, which gives its
-occurrences and the longest verbatim match. A run of words outside the benchmark's vocabulary
+every benchmark item is then narrowed down in it by binary search, word by word, which gives the
+occurrences of its first window. Each is extended where it stands to its longest verbatim match. A run of words outside the benchmark's vocabulary
 can't match, so only longer runs inside it enter the array.
 """
 
@@ -43,7 +43,7 @@ class Probe:
         #: Length of the window that starts at a suffix; 0 if too few words are left for one.
         self.need = np.where(left >= size, size, 0)
         self.least = int(size.min()) if len(size) else 0
-        self.longest = int(lengths.max()) if len(lengths) else 0
+        self.depth = int(size.max()) if len(size) else 0
 
 
 def sorted_suffixes(words: np.ndarray, depth: int) -> np.ndarray:
@@ -79,22 +79,32 @@ def _bound(shard: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarr
     return low
 
 
-def find_suffixes(shard: np.ndarray, order: np.ndarray, probe: Probe) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per suffix of the probe: its window's range in ``order``, and the longest match in words."""
+def find_suffixes(shard: np.ndarray, order: np.ndarray, probe: Probe) -> tuple[np.ndarray, np.ndarray]:
+    """Per suffix of the probe: its window's range in ``order``."""
     n = len(probe.start)
-    found_low, found_high, longest = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int32)
-    live, low, high = np.arange(n), np.zeros(n, np.int64), np.full(n, len(order), np.int64)
+    found_low, found_high = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    live = np.flatnonzero(probe.need)
+    low, high = np.zeros(len(live), np.int64), np.full(len(live), len(order), np.int64)
     depth = 0
     while len(live):
         word = probe.words[probe.start[live] + depth]
         low, high = (_bound(shard, order, low, high, depth, word, side) for side in ("left", "right"))
-        on = (low < high) & (word != 0)
-        live, low, high = live[on], low[on], high[on]
         depth += 1
-        longest[live] = depth
-        whole = probe.need[live] == depth
+        whole = (low < high) & (probe.need[live] == depth)
         found_low[live[whole]], found_high[live[whole]] = low[whole], high[whole]
-    return found_low, found_high, longest
+        on = (low < high) & ~whole
+        live, low, high = live[on], low[on], high[on]
+    return found_low, found_high
+
+
+def match_lengths(coded: np.ndarray, at: np.ndarray, suffix: np.ndarray, probe: Probe) -> np.ndarray:
+    """Words that match from each place ``at`` on, where the window of ``suffix`` is known to stand."""
+    length, live = probe.need[suffix], np.arange(len(at))
+    while len(live):
+        word = coded[at[live] + length[live]]
+        live = live[(word != 0) & (word == probe.words[probe.start[suffix[live]] + length[live]])]
+        length[live] += 1
+    return length
 
 
 def search_shard(texts: list[bytes], probe: Probe) -> dict[str, list]:
@@ -115,9 +125,9 @@ def search_shard(texts: list[bytes], probe: Probe) -> dict[str, list]:
         return out
     size = run_end - run_start + 1
     place = np.repeat(run_start - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-    shard = np.concatenate([coded[place], np.zeros(probe.longest + 1, np.int32)])
-    order = sorted_suffixes(shard, probe.longest)
-    low, high, longest = find_suffixes(shard, order, probe)
+    shard = np.concatenate([coded[place], np.zeros(probe.depth + 1, np.int32)])
+    order = sorted_suffixes(shard, probe.depth)
+    low, high = find_suffixes(shard, order, probe)
 
     found = np.flatnonzero(high > low)
     count = (high - low)[found]
@@ -134,7 +144,10 @@ def search_shard(texts: list[bytes], probe: Probe) -> dict[str, list]:
         out["hits"][t] = (hit[text_of_hit == t] - starts[t]).tolist()
     for t, i in np.unique(np.stack([text_of_match, probe.item[suffix]], 1), axis=0):
         out["items"][t].append(probe.ids[i])
-    np.maximum.at(best := np.zeros(len(texts), np.int64), text_of_match, longest[suffix])
+    # A match that goes on to the left is part of a longer one.
+    before = coded[at - 1]
+    left = np.flatnonzero((before == 0) | (before != probe.words[probe.start[suffix] - 1]))
+    np.maximum.at(best := np.zeros(len(texts), np.int64), text_of_match[left], match_lengths(coded, at[left], suffix[left], probe))
     out["longest"] = best.tolist()
     return out
 
