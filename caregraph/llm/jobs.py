@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregraph.llm import decontaminate, licenses, lines, mixing, pages, passages, quality, secrets, simhash
+from caregraph.llm import byte_pairs, decontaminate, licenses, lines, mixing, pages, passages, quality, secrets, simhash
 from caregraph.llm.text_tables import saved
 
 
@@ -105,3 +105,11 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
                         F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
                         F.array_join("name_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of byte-level BPE tokens of each document, with digests of their ids and of the text decoded from them."""
+    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(table(spark, tables_dir, "documents")))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
