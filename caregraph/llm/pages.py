@@ -49,13 +49,19 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}, "tbody": {"thead", "tbody", "tr", "td", "th"}, "tfoot": {"tbody", "tr", "td", "th"}}
 STOPS = frozenset("article aside blockquote body div dl footer form header main nav ol section table ul".split())
 
-#: Words in a class, id or role that hint at something other than the article.
-SIDE_WORDS = frozenset("ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-                       "comments consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter "
-                       "notice notification pagination popup promo promotion related reply replies share sharing sidebar "
-                       "signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words in a class, id or role that hint at adverts; in an article only these count as parts of longer names.
+ADVERT_WORDS = frozenset("ad ads adsense advert adverts advertisement advertising promo sponsor sponsored".split())
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|[^<]+|<""", re.DOTALL)
+#: Words that hint at something else that is not the article.
+SIDE_WORDS = ADVERT_WORDS | frozenset("alert banner breadcrumb breadcrumbs consent contentinfo cookie cookies footer menu modal nav "
+                                      "navbar navigation newsletter notice notification pagination popup promotion related share "
+                                      "sharing sidebar signup social subscribe subscription toolbar widget".split())
+
+#: Words for reader comments, and others beside them that tell of a page with comments rather than of the comments.
+COMMENT_WORDS = frozenset("comment comments disqus reply replies".split())
+STATE_WORDS = frozenset("closed count disabled enabled has no off on open with without".split())
+
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>|[^<]+|<""", re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -63,7 +69,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Piece(NamedTuple):
     """Text between two tags: its block's number, the branches it lies in, whether it is in an article.
 
-    ``around`` and ``within`` are those of its branches that a hint marks, from outside and inside an article.
+    ``around`` and ``within`` are those of its branches that a hint marks, from outside and inside an article;
+    ``comment`` tells that it lies among reader comments.
     """
 
     text: str
@@ -72,13 +79,23 @@ class Piece(NamedTuple):
     in_article: bool
     around: tuple[str, ...] = ()
     within: tuple[str, ...] = ()
+    comment: bool = False
 
 
 def _marked(tag: str, names: str, in_article: bool) -> bool:
+    """Whether a hint marks an element: by its words or, in an article, where they also name parts of the text, by whole names."""
     if tag in WHOLE or tag == "form":
         return tag == "form"
-    words = {w.lower() for w in _WORD.findall(names)} if names else ()
-    return bool(SIDE_WORDS.intersection(words)) or not in_article and "header" in words
+    words = {w.lower() for w in _WORD.findall(names)} if names else set()
+    if in_article:
+        return tag in BLOCK and bool(ADVERT_WORDS & words or SIDE_WORDS.intersection(names.lower().split()))
+    return bool(SIDE_WORDS & words) or "header" in words
+
+
+def _comments(tag: str, names: str) -> bool:
+    """Whether one of an element's names stands for reader comments."""
+    each = ({w.lower() for w in _WORD.findall(name)} for name in names.split()) if tag in BLOCK and tag not in WHOLE else ()
+    return any(COMMENT_WORDS & words and not STATE_WORDS & words for words in each)
 
 
 def page_pieces(page: str) -> Iterator[Piece]:
@@ -87,7 +104,7 @@ def page_pieces(page: str) -> Iterator[Piece]:
     Missing end tags are supplied where HTML allows them to be missing; stray ones are ignored.
     """
     # Each open element: tag, whether its text is left out, and a piece's fields from its branches on.
-    stack: list[tuple[str, bool, tuple]] = [("", False, ((), False, (), ()))]
+    stack: list[tuple[str, bool, tuple]] = [("", False, ((), False, (), (), False))]
     block, at = 0, 0
     while at < len(page) and (m := _TOKEN.match(page, at)):
         at = m.end()
@@ -120,10 +137,11 @@ def page_pieces(page: str) -> Iterator[Piece]:
                 break
             if stack[i][0] in STOPS:
                 break
-        _, out, (branches, in_article, around, within) = stack[-1]
+        _, out, (branches, in_article, around, within, comment) = stack[-1]
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(m[3])) if m[3] else ""
         out = out or tag in LEFT_OUT or tag == "header" and not in_article
         marked = not out and _marked(tag, names, in_article)
+        comment = comment or _comments(tag, names)
         if tag in ARTICLE:
             in_article = True
         elif not out and tag not in WHOLE and (names or marked or not in_article and tag in STOPS):
@@ -132,7 +150,7 @@ def page_pieces(page: str) -> Iterator[Piece]:
                 within = (*within, branches[-1])
             elif marked:
                 around = (*around, branches[-1])
-        stack.append((tag, out, (branches, in_article, around, within)))
+        stack.append((tag, out, (branches, in_article, around, within, comment)))
 
 
 def main_text(page: str, low: Iterable[str] = ()) -> str:
@@ -166,8 +184,11 @@ def _article(pieces: list[Piece]) -> list[Piece]:
     """The pieces of the article.
 
     If all ``article`` elements lie in marked branches they may be teasers of other pages, so they
-    count only if they have more text than the rest of the page.
+    count only if they have more text than the rest of the page. Comments go however long they are,
+    unless the page has nothing else.
     """
+    own = [p for p in pieces if not p.comment]
+    pieces = own if _size(own) else pieces
     article = _unmarked([p for p in pieces if p.in_article], "around")
     if not _size(p for p in article if not p.around):
         rest = _unmarked(pieces, "around")
