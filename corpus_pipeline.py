@@ -37,10 +37,14 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of the mix, with ``taken``: their words times the passes that include them."""
-    taken, _, _ = jobs.mixed_by_source(docs)
-    taken = taken.filter("taken > 0").select(F.col("doc_id").alias("_id"), "taken")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).select(*[docs[c] for c in docs.columns], "taken")
+    """Documents of the mix, with ``taken``: their words times the passes that include them.
+
+    Documents are told apart by id, source and text, as ids may be missing or repeat.
+    """
+    name = F.xxhash64("doc_id", "source", F.coalesce("text", F.lit("")))
+    taken, _, _ = jobs.mixed_by_source(docs.select(name.alias("doc_id"), "text", "source"))
+    taken = taken.filter("taken > 0").groupBy(F.col("doc_id").alias("_name")).agg(F.max("taken").alias("taken"))
+    return docs.drop("taken").withColumn("_name", name).join(taken, "_name").drop("_name")
 
 
 STAGES = [("quality", good_documents), ("line dedup", without_shared_lines), ("near duplicates", without_near_duplicates),
