@@ -13,11 +13,10 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable
 from functools import cache, lru_cache
-from itertools import chain
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -31,16 +30,17 @@ _PIECE = regex.compile(SPLIT)
 
 
 class _Remembered(dict):
-    """Tokens of pieces seen before. Long pieces are not kept, and a full table starts anew."""
+    """Tokens of pieces seen before, but for long ones. A full table starts anew, and takes from the last one what is asked again."""
 
-    def __init__(self, encode, most: int = 1 << 19, longest: int = 64):
+    def __init__(self, encode, most: int = 1 << 17, longest: int = 64):
         super().__init__()
-        self.encode, self.most, self.longest = encode, most, longest
+        self.encode, self.most, self.longest, self.last = encode, most, longest, {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        tokens = self.encode(piece)
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self.last.get(piece) or self.encode(piece)
         if len(piece) <= self.longest:
             if len(self) >= self.most:
+                self.last = dict(self)
                 self.clear()
             self[piece] = tokens
         return tokens
@@ -58,26 +58,29 @@ class BytePairs:
         self.search.make_automaton()
         #: Per token the longest other token that it starts with.
         self.shorter = {t: next(t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.rank) for t in self.rank if len(t) > 1}
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.code = {t: r.to_bytes(4, "little") for t, r in self.rank.items()}
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.pieces = _Remembered(self.encode_piece)
 
     def _compatible(self, left: str, right: str) -> bool:
         """Whether merging the joined bytes gives ``left`` and ``right``; with an empty ``left``, just ``right``."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, len(self.rank) + 256) for a, b in zip(parts, parts[1:], strict=False)]
-            low = min(ranks)
-            if low > len(self.rank):
-                break
+        parts, none = list(left + right), float("inf")
+        ranks = [self.rank.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)] + [none]
+        while (low := min(ranks)) < none:
             i = ranks.index(low)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i + 1 < len(parts):
+                ranks[i] = self.rank.get(parts[i] + parts[i + 1], none)
+            if i:
+                ranks[i - 1] = self.rank.get(parts[i - 1] + parts[i], none)
         return parts == [x for x in (left, right) if x]
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        """Token ids of a text that is not split further."""
+    def encode_piece(self, piece: str) -> bytes:
+        """Token ids, in four bytes each, of a text that is not split further."""
         text = piece.encode().decode("latin-1")
-        if text in self.rank:
-            return (self.rank[text],)
+        if text in self.code:
+            return self.code[text]
         longest: list[str | None] = [None] * (len(text) + 1)
         for end, (back, token) in self.search.iter(text):  # ends rise, so the longest token of a start comes last
             longest[end + back] = token
@@ -94,15 +97,15 @@ class BytePairs:
                 token = found.pop()
                 at -= len(token)
                 token = self.shorter.get(token)
-        return tuple(map(self.rank.__getitem__, found[1:]))
+        return b"".join([self.code[t] for t in found[1:]])
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """Token ids of every text."""
-        ids, ends = [], [0]
+        ids, ends = bytearray(), [0]
         for text in texts:
-            ids.append(np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, _PIECE.findall(text))), np.int32))
-            ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            ids += b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)]))
 
 
 @cache
@@ -133,7 +136,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     ranks = _ranks(docs, vocabulary)
 
     def encoded(texts: list[bytes]) -> dict:
-        return {"ids": encoder(ranks.value).encode([t.decode("utf-8", "replace") for t in texts])}
+        return {"ids": encoder(ranks.value).encode(t.decode("utf-8", "replace") for t in texts)}
 
     return map_texts(docs, encoded, "ids array<int>")
 
