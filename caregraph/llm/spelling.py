@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from caregraph.llm.text_tables import LOWER, saved
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 
 #: Letters counted together, by level of the trie. Letters in no group make the last level.
-GROUPS = ("e", "n", "t", "a", "i", "o", "r", "h", "s", "u", "cl", "dg", "bfmpw", "jkqvxyz")
+GROUPS = ("e", "nt", "ai", "or", "hs", "cglu")
 
 
 def count_words(docs: DataFrame, least_length: int = 5, least: int = 3) -> DataFrame:
@@ -43,47 +43,81 @@ def one_edit_apart(a: str, b: str) -> bool:
     """Whether exactly one inserted, deleted or replaced code point turns ``a`` into ``b``."""
     if len(a) > len(b):
         a, b = b, a
-    if len(b) - len(a) > 1 or a == b:
-        return False
-    i = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a[i + (len(a) == len(b)):] == b[i + 1:]
+    i, size = 0, len(a)
+    while i < size and a[i] == b[i]:
+        i += 1
+    if size == len(b):
+        return i < size and a[i + 1:] == b[i + 1:]
+    return a[i:] == b[i + 1:]
 
 
-def letter_counts(word: str, level: int) -> list[int]:
-    """The word's count on each level of the trie from ``level`` on."""
-    counts = [sum(map(word.count, letters)) for letters in GROUPS]
-    return [*counts, len(word) - sum(counts)][level:]
+_LEVEL = {ord(x): chr(i) for i, letters in enumerate(GROUPS) for x in letters}
+_LEVELS = [chr(i) for i in range(len(GROUPS))]
+
+
+def letter_counts(word: str) -> list[int]:
+    """The word's count on each level of the trie."""
+    counts = list(map(word.translate(_LEVEL).count, _LEVELS))
+    return [*counts, len(word) - sum(counts)]
+
+
+class Leaf:
+    """Words with like counts, found by either half: one edit leaves the other half of a word as it is."""
+
+    def __init__(self, words: Iterable[tuple[str, int]]):
+        self.starts, self.ends = {}, {}
+        for w in words:
+            size, half = len(w[0]), len(w[0]) // 2
+            self.starts.setdefault((size, w[0][:half]), []).append(w)
+            self.ends.setdefault((size, w[0][half:]), []).append(w)
+
+    def near(self, word: str, surplus: int, deficit: int) -> Iterator[tuple[str, int]]:
+        """Words one edit apart; one letter more or less is out of question once the other side's budget is spent."""
+        for more in range(-surplus, deficit + 1):
+            size = len(word) + more
+            start = word[:size // 2]
+            for x in self.starts.get((size, start), ()):
+                if one_edit_apart(word, x[0]):
+                    yield x
+            for x in self.ends.get((size, word[size // 2 - more:]), ()):
+                if not x[0].startswith(start) and one_edit_apart(word, x[0]):
+                    yield x
 
 
 class CountTrie:
-    """Words with the same counts above ``level``, arranged by their counts from there on."""
+    """Words with the same counts above ``level``, arranged by their counts from there on.
+
+    Up to ``few`` words together aren't divided further.
+    """
 
-    def __init__(self, level: int):
-        self.level, self.top = level, {}
+    def __init__(self, words: Iterable[tuple[str, int]], level: int, few: int = 1000):
+        self.level, self.few = level, few
+        self.top = self._arranged([(letter_counts(w), w, n) for w, n in words], level)
 
-    def add(self, word: str, n: int) -> None:
-        *path, last = letter_counts(word, self.level)
-        node = self.top
-        for count in path:
-            node = node.setdefault(count, {})
-        node.setdefault(last, []).append((word, n))
+    def _arranged(self, words: list[tuple], level: int) -> dict | Leaf:
+        if len(words) <= self.few or level > len(GROUPS):
+            return Leaf(w[1:] for w in words)
+        below: dict[int, list] = {}
+        for w in words:
+            below.setdefault(w[0][level], []).append(w)
+        return {count: self._arranged(some, level + 1) for count, some in below.items()}
 
     def near(self, word: str, surplus: int, deficit: int) -> Iterator[tuple[str, int]]:
         """Words one edit apart, with their numbers, for what the levels above left of the budget."""
-        counts = letter_counts(word, self.level)
-        nodes = [(self.top, 0, surplus, deficit)]
+        counts = letter_counts(word)
+        nodes = [(self.top, self.level, surplus, deficit)]
         while nodes:
-            node, i, more, less = nodes.pop()
-            if i == len(counts):
-                yield from (x for x in node if one_edit_apart(word, x[0]))
+            node, level, more, less = nodes.pop()
+            if type(node) is Leaf:
+                yield from node.near(word, more, less)
                 continue
-            count = counts[i]
+            count = counts[level]
             if below := node.get(count):
-                nodes.append((below, i + 1, more, less))
+                nodes.append((below, level + 1, more, less))
             if more and (below := node.get(count + 1)):
-                nodes.append((below, i + 1, 0, less))
+                nodes.append((below, level + 1, 0, less))
             if less and (below := node.get(count - 1)):
-                nodes.append((below, i + 1, more, 0))
+                nodes.append((below, level + 1, more, 0))
 
 
 def _count_of(letters: str) -> Column:
@@ -122,33 +156,28 @@ def near_words(words: DataFrame, most: int = 50_000) -> DataFrame:
                     "asks", "word", "n", "more", "less", "away")
             .repartition("shard").sortWithinPartitions("shard", "asks"))
 
+    def pairs_in(shard: Iterator[tuple]) -> Iterator[tuple]:
+        trie = None
+        for asks, some in groupby(shard, lambda r: r[1]):
+            if not asks:
+                trie = CountTrie([r[2:4] for r in some], level)
+            elif trie:
+                for _, _, word, n, more, less, away in some:
+                    for near, near_n in trie.near(word, more, less):
+                        yield word, near, near_n
+                        if away:
+                            yield near, word, n
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
-        found = []
-        for _, shard in groupby(read, lambda r: r[0]):
-            trie = CountTrie(level)
-            for _, asks, word, n, more, less, away in shard:
-                if not asks:
-                    trie.add(word, n)
-                    continue
-                for near, near_n in trie.near(word, more, less):
-                    found.append((word, near, near_n))
-                    if away:
-                        found.append((near, word, n))
-                if len(found) > 10_000:
-                    yield _pairs(found)
-                    found = []
-        yield _pairs(found)
+        found = (pair for _, shard in groupby(read, lambda r: r[0]) for pair in pairs_in(shard))
+        while some := list(islice(found, 10_000)):
+            columns = zip(zip(*some, strict=True), (pa.string(), pa.string(), pa.int64()), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in columns], ["word", "near", "near_n"])
 
     return rows.mapInArrow(run, "word string, near string, near_n long")
 
 
-def _pairs(found: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*found, strict=True)) or [[], [], []]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)],
-                                      ["word", "near", "near_n"])
-
-
 def follow_forms(forms: DataFrame) -> DataFrame:
     """``word, root`` for ``forms (word, form)``: the last word reached from form to form. There must be no cycle.
 
