@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.operators.compare import same_rows
 from caregraph.plans import cleaning, cohorts, etl, evaluation, evidence, graph_store, lineage, profiling, quality
-from caregraph.plans.graph import BUILDERS, Graph, build_graph
+from caregraph.plans.graph import BUILDERS, Graph, build_graph, with_patient_part
 from caregraph.sources import graph_files, schemas
 from caregraph.sources.storage import run_dir
 from caregraph.sources.tables import TablesOnDemand, read_csv_sources, read_table, read_tables, table_path
@@ -28,6 +28,9 @@ def cleaned_tables(spark: SparkSession, tables_dir: str) -> TablesOnDemand:
 
 _STORED_TABLES: dict[tuple, str] = {}
 
+#: Edge tables that the stored graph divides by patient, so that a question about one reads one part.
+_BY_PATIENT = ("HAD_ADMISSION", "HAS_DIAGNOSIS", "HAS_LAB_RESULT", "HAS_PRESCRIPTION")
+
 
 def _input_stamps(spark: SparkSession, tables_dir: str) -> dict[str, tuple]:
     """Names, sizes and modification times of each raw table's files, on any storage that Spark reads."""
@@ -36,24 +39,35 @@ def _input_stamps(spark: SparkSession, tables_dir: str) -> dict[str, tuple]:
     return {name: tuple(sorted(tuple(r) for r in files if f"/{name}.parquet" in r.path)) for name in schemas.CLINICAL}
 
 
-def graph_of(spark: SparkSession, tables_dir: str) -> Graph:
+def graph_of(spark: SparkSession, tables_dir: str, parts: int = 16) -> Graph:
     """The graph of the raw tables in ``tables_dir``, whose tables are stored once per session.
 
     A node or edge table is built when it is first used, from only the raw tables it depends on, and
     written to a new folder under the shared checkpoint directory. Later uses in the same session
-    read it back as long as those raw tables are unchanged.
+    read it back as long as those raw tables are unchanged. Edges of stays are stored in ``parts``
+    parts by patient.
     """
     stamps = _input_stamps(spark, tables_dir)
 
     def store(name: str, build) -> DataFrame:
-        key = (spark.sparkContext.applicationId, name, *[stamps[raw] for raw in BUILDERS[name][0]])
+        key = (spark.sparkContext.applicationId, name, parts, *[stamps[raw] for raw in BUILDERS[name][0]])
         if key not in _STORED_TABLES:
             path = graph_store.table_folder(run_dir(spark, "graph"), name)
-            graph_store.write_table(build(), path)
+            if name in _BY_PATIENT:
+                edges = build()
+                graph_store.write_in_parts(with_patient_part(name, edges, edges if name == "HAD_ADMISSION" else g.edges["HAD_ADMISSION"], parts), path)
+            else:
+                graph_store.write_table(build(), path)
             _STORED_TABLES[key] = path
-        return spark.read.parquet(_STORED_TABLES[key])
-
-    return build_graph(cleaned_tables(spark, tables_dir), store)
+        stored = spark.read.parquet(_STORED_TABLES[key])
+        if name not in _BY_PATIENT:
+            return stored
+        g.parted[name] = stored
+        return stored.drop("part")
+
+    g = build_graph(cleaned_tables(spark, tables_dir), store)
+    g.parts = parts
+    return g
 
 
 def requests_of(spark: SparkSession, tables_dir: str) -> DataFrame:

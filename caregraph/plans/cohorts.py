@@ -373,7 +373,12 @@ def one_request(spark: SparkSession, subject_id=None, hadm_id=None, term=None) -
 
 
 def ask(g: Graph, spark: SparkSession, fn: Callable[[Graph, DataFrame], DataFrame], **params) -> DataFrame:
-    """Answer one question: run its batched plan on a one-row request table, in its own order."""
+    """Answer one question: run its batched plan on a one-row request table, in its own order.
+
+    A question about one patient reads only the part of the edge tables that holds the patient.
+    """
+    if params.get("subject_id") is not None:
+        g = g.of_patient(params["subject_id"])
     out = fn(g, one_request(spark, **params))
     return out.orderBy("_ord").drop(*KEY, "_ord")
 

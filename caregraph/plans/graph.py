@@ -36,6 +36,19 @@ EDGE_TYPES = ("HAD_ADMISSION", "HAS_DIAGNOSIS", "HAS_LAB_RESULT", "HAS_PRESCRIPT
 class Graph:
     nodes: Mapping[str, DataFrame] = field(default_factory=dict)
     edges: Mapping[str, DataFrame] = field(default_factory=dict)
+    #: Edge tables stored in parts by patient: the same edges with their ``part``.
+    parted: dict[str, DataFrame] = field(default_factory=dict)
+    parts: int = 1
+
+    def of_patient(self, subject_id: int) -> Graph:
+        """The graph for questions about one patient: edge tables in parts shrink to the part of that patient."""
+        mine = patient_part(prefixed_id("p_", F.lit(subject_id)), self.parts)
+
+        def edges(name: str) -> DataFrame:
+            whole = self.edges[name]
+            return self.parted[name].filter(F.col("part") == mine).drop("part") if name in self.parted else whole
+
+        return Graph(self.nodes, TablesOnDemand(EDGE_TYPES, edges))
 
     def register(self, prefix: str = "") -> Graph:
         """Expose every node and edge table as a temporary view for ad hoc SQL."""
@@ -44,6 +57,19 @@ class Graph:
         return self
 
 
+def patient_part(patient: F.Column | str, parts: int) -> F.Column:
+    """The part that holds a patient's edges, by the hash of the patient's node id."""
+    return F.pmod(F.xxhash64(patient), F.lit(parts)).cast("int")
+
+
+def with_patient_part(name: str, edges: DataFrame, had_admission: DataFrame, parts: int) -> DataFrame:
+    """Edges of patients or their stays with the ``part`` of the patient; stays without one share a part."""
+    if name == "HAD_ADMISSION":
+        return edges.withColumn("part", patient_part("src", parts))
+    owners = had_admission.select(F.col("dst").alias("_stay"), F.col("src").alias("_patient"))
+    return edges.join(owners, edges["src"] == owners["_stay"], "left").withColumn("part", patient_part("_patient", parts)).drop("_stay", "_patient")
+
+
 def _edge_id(edge_type: str, *extra: str) -> F.Column:
     parts = [F.lit(edge_type), F.col("src"), F.col("dst")] + [F.col(e).cast("string") for e in extra]
     return F.concat_ws(":", *parts)

@@ -29,6 +29,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_in_parts(df: DataFrame, path: str) -> DataFrame:
+    """As ``write_table``, with a folder for each value of ``part``; large parts are spread over several tasks."""
+    df.hint("rebalance", "part").sortWithinPartitions("part", "src").write.partitionBy("part").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_folder(folder: str, name: str) -> str:
     return os.path.join(folder, "node" if name in NODE_LABELS else "edge", name)
 
