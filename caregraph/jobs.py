@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.operators.compare import same_rows
-from caregraph.plans import cleaning, cohorts, etl, evaluation, evidence, graph_store, lineage, profiling, quality
+from caregraph.plans import associations, changes, cleaning, cohorts, etl, evaluation, evidence, graph_store, lineage, profiling, quality, timeline
 from caregraph.plans.graph import BUILDERS, Graph, build_graph, with_patient_part
 from caregraph.sources import graph_files, schemas
 from caregraph.sources.storage import run_dir
@@ -163,6 +163,26 @@ def search_conditions(spark, tables_dir):
     return cohorts.search_conditions(graph_of(spark, tables_dir), params).drop("_ord")
 
 
+def comorbid_conditions(spark, tables_dir):
+    """Pairs of conditions that patients have, and how much more often than chance."""
+    return associations.comorbid_conditions(graph_of(spark, tables_dir))
+
+
+def drug_condition_associations(spark, tables_dir):
+    """How common each drug is in stays with each condition, compared with all stays."""
+    return associations.drug_condition_associations(graph_of(spark, tables_dir))
+
+
+def patient_timeline(spark, tables_dir):
+    """Stays, diagnoses, outlying lab results and drug orders of every patient in time order."""
+    return timeline.patient_timeline(graph_of(spark, tables_dir))
+
+
+def lab_trend(spark, tables_dir):
+    """Every patient's lab values over time, by lab item."""
+    return timeline.lab_trend(graph_of(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sources, cleaning run, round trip
 
 def read_sources(spark, tables_dir):
@@ -185,6 +205,11 @@ def cleaned_roundtrip(spark, tables_dir):
     return etl.cleaned_roundtrip(spark, raw_tables(spark, tables_dir), run_dir(spark, "cleaned_roundtrip"))
 
 
+def cleaning_changes(spark, tables_dir):
+    """Every value that cleaning changes and every row it drops, with the responsible step."""
+    return changes.cleaning_changes(raw_tables(spark, tables_dir))
+
+
 def lineage_records(spark, tables_dir):
     """The ten lineage records of a cleaning run over the raw tables (saved as a table too)."""
     raw = raw_tables(spark, tables_dir)

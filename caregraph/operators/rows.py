@@ -69,6 +69,21 @@ def number_in_order(df: DataFrame, order_col: str, out_col: str = "index") -> Da
         "_pid", "_mid", "_cnt", "_first", "_offset")
 
 
+def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], out_col: str) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, which must tell all its rows apart.
+
+    All rows are numbered at once and each group's first number is taken off, so a group with a large
+    share of the rows is sorted by many tasks instead of one.
+    """
+    groups = list(groups)
+    placed = df.withColumn("_place", F.struct(*groups, *[c.alias(f"_{i}") for i, c in enumerate(order)]))
+    numbered = number_in_order(placed, "_place", "_index").drop("_place")
+    firsts = numbered.groupBy(*[F.col(g).alias(f"_of_{g}") for g in groups]).agg(F.min("_index").alias("_first_index"))
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups]
+    out = numbered.join(firsts, same).withColumn(out_col, F.col("_index") - F.col("_first_index") + 1)
+    return out.drop("_index", *firsts.columns)
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence, k: int, rank_col: str = "rank") -> DataFrame:
     """At most ``k`` rows per group in a total order, numbered from 1.
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from caregraph import jobs
-from caregraph.plans import cleaning, cohorts, graph
+from caregraph.plans import associations, cleaning, cohorts, graph, timeline
 
 REFERENCE = {
     "clean_patients": cleaning.CLEAN_PATIENTS_SQL, "clean_admissions": cleaning.CLEAN_ADMISSIONS_SQL,
@@ -29,6 +29,9 @@ REFERENCE = {
     "search_conditions": cohorts.SEARCH_CONDITIONS_SQL,
     "admission_diagnoses": cohorts.ADMISSION_DIAGNOSES_SQL,
     "abnormal_rate_by_lab": cohorts.ABNORMAL_RATE_BY_LAB_SQL,
+    "comorbid_conditions": associations.COMORBID_CONDITIONS_SQL,
+    "drug_condition_associations": associations.DRUG_CONDITION_ASSOCIATIONS_SQL,
+    "patient_timeline": timeline.PATIENT_TIMELINE_SQL, "lab_trend": timeline.LAB_TREND_SQL,
 }
 
 
