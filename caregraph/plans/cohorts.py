@@ -73,14 +73,16 @@ def lab_labels(g: Graph) -> DataFrame:
     return F.broadcast(g.nodes["LabTest"].select(F.col("id").alias("labtest"), "label"))
 
 
-def abnormal_by_stay_label(g: Graph, flag: str = "abnormal") -> DataFrame:
-    """(stay, label, n): lab edges with the given flag, pre-aggregated per stay and label.
+def abnormal_by_stay_label(g: Graph, flag: str = "abnormal", stays: DataFrame | None = None) -> DataFrame:
+    """(stay, label, n): lab edges with the given flag, pre-aggregated per stay and label; only those of ``stays`` if given.
 
     Summing per stay before joining a cohort keeps the join input at one row per stay and label
     instead of one per measurement.
     """
     labs = g.edges["HAS_LAB_RESULT"].filter(F.col("flag") == F.lit(flag)).select(
         F.col("src").alias("stay"), F.col("dst").alias("labtest"))
+    if stays is not None:
+        labs = labs.join(stays.select("stay"), "stay", "left_semi")
     return labs.join(lab_labels(g), "labtest").groupBy("stay", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -204,14 +206,14 @@ def drugs_for_condition(g: Graph, params: DataFrame, limit: int = 20) -> DataFra
     return top.select(*KEY, "drugName", _ord(F.col("drugName")))
 
 
-def top_abnormal_labs_for_condition(g: Graph, params: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` lab labels by abnormal results in admitted stays with a matching diagnosis; a
+def top_abnormal_labs_for_condition(g: Graph, params: DataFrame, limit: int = 5) -> DataFrame:
+    """Top ``limit`` lab labels by abnormal results in admitted stays with a matching diagnosis; a
     result counts once per matching diagnosis of its stay."""
     weights = matching_diagnosis_stays(g, params).join(admitted_stays(g), "stay", "left_semi")
     weights = weights.groupBy(*KEY, "stay").agg(F.count(F.lit(1)).alias("w"))
-    counts = weights.join(abnormal_by_stay_label(g), "stay").groupBy(*KEY, "label").agg(
+    counts = weights.join(abnormal_by_stay_label(g, stays=weights), "stay").groupBy(*KEY, "label").agg(
         F.sum(F.col("w") * F.col("n")).cast("bigint").alias("abnormalCount"))
-    top = top_per_group(counts, KEY, [F.col("abnormalCount").desc(), F.col("label")], k, "_r")
+    top = top_per_group(counts, KEY, [F.col("abnormalCount").desc(), F.col("label")], limit, "_r")
     return top.select(*KEY, "label", "abnormalCount", _ord(F.col("_r")))
 
 
@@ -330,18 +332,23 @@ ORDERS: dict[str, list[tuple[str, bool]]] = {
 }
 
 
+# Rows that a question returns unless its request says otherwise.
+OWN_LIMITS = {"patient_diagnoses": 20, "drugs_for_condition": 20, "top_abnormal_labs_for_condition": 5,
+              "age_by_primary_category": 10, "top_categories": 10, "most_common_diagnoses": 10}
+
+
 def _without_params(fn: Callable[[Graph], DataFrame]) -> Callable[[Graph, DataFrame], DataFrame]:
     """Lift a question without parameters to a table of requests: every request gets every row.
 
-    The answer is already cut to its ``limit`` rows, so numbering it in one task is bounded and
-    broadcasting it is safe; it joins the requests on a constant key.
+    The answer is already cut to its ``limit`` rows, so one task can number it. It joins the requests
+    on a constant key; Spark broadcasts it if it is small.
     """
-    def batched(g: Graph, params: DataFrame) -> DataFrame:
-        ans = fn(g)
+    def batched(g: Graph, params: DataFrame, limit: int = OWN_LIMITS[fn.__name__]) -> DataFrame:
+        ans = fn(g, limit)
         cols = ans.columns
         ranked = ans.withColumn("_ord", F.struct(F.row_number().over(Window.orderBy(*[
             F.col(c).desc() if desc else F.col(c) for c, desc in ORDERS[fn.__name__]]))))
-        joined = params.select(*KEY, F.lit(1).alias("_k")).join(F.broadcast(ranked.withColumn("_k", F.lit(1))), "_k")
+        joined = params.select(*KEY, F.lit(1).alias("_k")).join(ranked.withColumn("_k", F.lit(1)), "_k")
         return joined.select(*KEY, *cols, "_ord")
     batched.__name__ = fn.__name__
     return batched

@@ -34,20 +34,24 @@ def request_parts(requests: DataFrame) -> DataFrame:
 def batch_retrieve(g: Graph, requests: DataFrame, kinds=None) -> DataFrame:
     """``request_id, part_no, row_no, result, error`` for every part of every request.
 
-    Rows keep the question's own order (ties by all columns) and at most ``row_limit`` of them
-    (20 when null) are returned, numbered from 1. A kind with no question gives one row with
+    Rows keep the question's own order (ties by all columns), numbered from 1. ``row_limit`` says how
+    many a part gets, instead of the question's own limit, which holds when it is null (20 if the
+    question has none). A kind with no question gives one row with
     ``row_no`` 0 and an error. Parts that ask the same with the same parameters are answered once.
     """
     kinds = kinds or cohorts.BATCHED
     parts = request_parts(requests)
     asked = F.to_json(F.struct("subject_id", "hadm_id", "term"))
+    own = F.create_map(*[F.lit(x) for pair in cohorts.OWN_LIMITS.items() for x in pair])[F.col("kind")]
     limits = parts.select(F.col("kind").alias("_kind"), asked.alias("_asked"), *KEY,
-                          F.coalesce("row_limit", F.lit(DEFAULT_ROW_LIMIT)).alias("_limit"))
+                          F.coalesce("row_limit", own, F.lit(DEFAULT_ROW_LIMIT)).alias("_limit"))
+    most = {r.kind: r.most or 0 for r in parts.filter(F.col("kind").isin(*cohorts.OWN_LIMITS)).groupBy("kind").agg(F.max("row_limit").alias("most")).collect()}
     outs = []
     for kind, fn in kinds.items():
         params = (parts.filter(F.col("kind") == kind)
                   .select(asked.alias("request_id"), F.lit(1).alias("part_no"), "subject_id", "hadm_id", "term").distinct())
-        ans = fn(g, params)
+        limit = cohorts.OWN_LIMITS.get(kind)
+        ans = fn(g, params, max(limit, most.get(kind, 0))) if limit else fn(g, params)
         cols = [c for c in ans.columns if c not in (*KEY, "_ord")]
         order = [F.col("_ord")] + [F.col(c) for c in cols if not dict(ans.dtypes)[c].startswith("array")]
         ranked = ans.withColumn("row_no", F.row_number().over(Window.partitionBy(*KEY).orderBy(*order)))

@@ -1,3 +1,5 @@
+import json
+
 from pyspark.sql import functions as F
 
 from caregraph.plans import cohorts, evidence, graph, graph_store
@@ -95,6 +97,39 @@ def test_search_matches_short_and_long_terms(spark):
     assert sorted(map(tuple, out)) == [(1, 4), (2, 6), (4, 1)]
 
 
+def test_row_limit_replaces_the_own_limit(spark):
+    """Made-up patient with 57 diagnoses and results of 12 labs."""
+    g = small_graph(spark)
+    g.nodes["Diagnosis"] = spark.createDataFrame([(f"d_{i}", f"{i}", 9, f"Title {i:02d}") for i in range(57)], "id string, icdCode string, icdVersion long, icdTitle string")
+    g.nodes["LabTest"] = spark.createDataFrame([(f"lt_{i}", f"Lab {i:02d}") for i in range(12)], "id string, label string")
+    g.edges["HAS_DIAGNOSIS"] = spark.createDataFrame([(f"x{i}", "a_1", f"d_{i}", i) for i in range(57)], "edge_id string, src string, dst string, seqNum long")
+    g.edges["BELONGS_TO_CATEGORY"] = spark.createDataFrame([(f"b{i}", f"d_{i}", "icd_A_v9") for i in range(57)], "edge_id string, src string, dst string")
+    g.edges["HAS_LAB_RESULT"] = spark.createDataFrame([(f"l{i}", "a_1", f"lt_{i}", "abnormal", False) for i in range(12)],
+                                                      "edge_id string, src string, dst string, flag string, outlier boolean")
+    want = [("patient_diagnoses", 50, 50), ("patient_diagnoses", None, 20), ("patient_diagnoses", 0, 0), ("top_abnormal_labs_for_condition", 10, 10),
+            ("top_abnormal_labs_for_condition", None, 5), ("most_common_diagnoses", 30, 30), ("most_common_diagnoses", None, 10), ("search_conditions", 1, 1),
+            ("no_such_kind", 5, 1)]
+    asked = spark.createDataFrame([(f"r{i}", 1, kind, "Why?", 1, None, "heart", limit) for i, (kind, limit, _) in enumerate(want)],
+                                  "request_id string, part_no int, kind string, question string, subject_id long, hadm_id long, term string, row_limit int")
+    answers = evidence.batch_retrieve(g, asked).persist()
+    rows = {r.request_id: r["count"] for r in answers.groupBy("request_id").count().collect()}
+    assert [rows.get(f"r{i}", 0) for i in range(len(want))] == [n for _, _, n in want]
+
+    shown = {r.request_id: r for r in evidence.evidence_context(answers, asked).collect()}
+    assert [shown[f"r{i}"].rows_shown for i in range(len(want))] == [n for _, _, n in want]
+    assert [d["icdTitle"] for d in json.loads(shown["r0"].context)] == [f"Title {i:02d}" for i in range(50)]
+    assert shown["r2"].context == "[]" and "no_such_kind" in json.loads(shown["r8"].context)[0]["error"]
+
+
+def test_context_of_several_parts_is_cut(spark):
+    asked = spark.createDataFrame([("r", p, f"Question {p}?") for p in (1, 3, 3)], "request_id string, part_no int, question string")
+    rows = [("r", 1, i, json.dumps({"n": "x" * 90}), None) for i in range(1, 41)]
+    r = evidence.evidence_context(spark.createDataFrame(rows, "request_id string, part_no int, row_no int, result string, error string"), asked).first()
+    first, second = r.context.split("\n--- Sub-question ")[1:]
+    assert first.startswith("1: Question 1? ---\nResults: [") and first.endswith("... (truncated)\n") and len(first) == len("1: Question 1? ---\nResults: ") + 1500 + 16
+    assert second == "2: Question 3? ---\nResults: []\n" and (r.parts, r.rows_shown) == (2, 30)
+
+
 def test_evidence_of_every_question_kind(spark):
     want = [("admission_count", 1, None, None, "h1"), ("patient_diagnoses", 1, None, None, "h1 x1"), ("patient_summary", 2, None, None, "h2 x2 x3 x4"),
             ("patient_medications", 2, None, None, "h2 r2"), ("outlier_lab_count", 1, None, None, "h1 l9"),
