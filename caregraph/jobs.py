@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caregraph.operators.compare import same_rows
-from caregraph.plans import associations, changes, cleaning, cohorts, etl, evaluation, evidence, graph_store, lineage, profiling, quality, timeline
+from caregraph.plans import associations, changes, cleaning, cohorts, etl, evaluation, evidence, graph_store, lineage, profiling, quality, releases, timeline
 from caregraph.plans.graph import BUILDERS, Graph, build_graph, with_patient_part
 from caregraph.sources import graph_files, schemas
-from caregraph.sources.storage import run_dir
+from caregraph.sources.storage import current_run, publish_run, run_dir
 from caregraph.sources.tables import TablesOnDemand, read_csv_sources, read_table, read_tables, table_path
 
 
@@ -192,13 +192,23 @@ def read_sources(spark, tables_dir):
 
 
 def etl_run(spark, tables_dir):
-    """Clean and save all seven tables, write lineage and quality output, report row counts."""
-    return etl.etl_run(spark, raw_tables(spark, tables_dir), run_dir(spark, "etl_run"))
+    """Clean and save all seven tables, write lineage and quality output, report row counts.
+
+    The output is published as the current cleaning run (``current_run(spark, "etl_run")``).
+    """
+    return _cleaning_run(spark, raw_tables(spark, tables_dir)).drop("null_cells")
+
+
+def _cleaning_run(spark, raw):
+    folder = run_dir(spark, "etl_run")
+    report = etl.etl_run(spark, raw, folder)
+    publish_run(spark, "etl_run", folder)
+    return report
 
 
 def etl_run_from_csv(spark, raw_dir):
-    """The cleaning run on CSV exports (plain or gzip) instead of Parquet tables."""
-    return etl.etl_run(spark, read_csv_sources(spark, raw_dir), run_dir(spark, "etl_run"))
+    """The cleaning run on CSV exports (plain or gzip) instead of Parquet tables; also counts nulls in the cleaned tables."""
+    return _cleaning_run(spark, read_csv_sources(spark, raw_dir))
 
 
 def cleaned_roundtrip(spark, tables_dir):
@@ -215,7 +225,9 @@ def lineage_records(spark, tables_dir):
     raw = raw_tables(spark, tables_dir)
     counts = lineage.step_counts(raw, cleaning.clean_prescriptions(raw["prescriptions"]))
     records = lineage.lineage_records(spark, counts)
-    records.write.parquet(run_dir(spark, "lineage_records"))
+    folder = run_dir(spark, "lineage_records")
+    records.write.parquet(folder)
+    publish_run(spark, "lineage_records", folder)
     return records
 
 
@@ -372,6 +384,26 @@ def graph_build(spark, tables_dir):
     g = build_graph(cleaned, lambda name, build: graph_store.write_table(build(), graph_store.table_folder(folder, name)))
     report = graph_store.table_sizes(g)
     graph_store.resolve_endpoints_report(cleaned, g).write.parquet(folder + "/rejected_edges")
+    publish_run(spark, "graph_build", folder)
+    return report
+
+
+def release_graph(spark, tables):
+    """Build the graph of a new delivery of raw tables and publish it in place of the current one.
+
+    Reports how many elements of each label and type the release adds, removes, changes and leaves.
+    The elements that are not the same are saved beside the graph. Readers of the graph before go on
+    undisturbed.
+    """
+    cleaned = TablesOnDemand(schemas.CLINICAL, lambda name: cleaning.RECIPES[name](tables[name]))
+    folder, before = run_dir(spark, "graph_release"), current_run(spark, "graph_release")
+    build_in = build_graph(cleaned, lambda name, build: graph_store.write_table(build(), graph_store.table_folder(folder, name)))
+    graph_store.table_sizes(build_in)
+    new = graph_store.read_graph(spark, folder)
+    old = graph_store.read_graph(spark, before) if before else graph_store.without_elements(new)
+    releases.element_changes(old, new).write.parquet(folder + "/changes")
+    report = releases.change_counts(old, new, spark.read.parquet(folder + "/changes"))
+    publish_run(spark, "graph_release", folder)
     return report
 
 
@@ -423,7 +455,10 @@ def node_key_violations(spark, tables_dir):
 
 
 def graph_export(spark, tables_dir):
-    return graph_files.export_graph(graph_of(spark, tables_dir), run_dir(spark, "graph_export"))
+    folder = run_dir(spark, "graph_export")
+    report = graph_files.export_graph(graph_of(spark, tables_dir), folder)
+    publish_run(spark, "graph_export", folder)
+    return report
 
 
 def graph_import(spark, tables_dir):

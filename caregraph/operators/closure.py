@@ -1,10 +1,9 @@
 """Reachability to a fixed point over an edge table, by frontier joins.
 
 Each round joins only the newly reached nodes (the frontier) to the edges and keeps the nodes
-not seen before (``left_anti``), so the work per round follows the frontier, not the whole
-visited set, and cycles end the search instead of looping. The visited set is materialized in
-the checkpoint folder after each round, which keeps plans short and lets a lost executor's work
-be recomputed from the last round rather than from the start.
+not seen before (``left_anti``), so cycles end the search instead of looping. Each round adds its new
+nodes to the visited set as a folder of its own below the checkpoint folder and rewrites none of the
+earlier ones. That keeps plans short and lets a lost executor's work start from the last round.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caregraph.sources.storage import cut_lineage
+from caregraph.sources.storage import run_dir
 
 
 def shortest_depths(edges: DataFrame, seeds: DataFrame, seeds_visited: bool = True,
@@ -25,16 +24,25 @@ def shortest_depths(edges: DataFrame, seeds: DataFrame, seeds_visited: bool = Tr
     """
     edges = edges.select("src", "dst").distinct()
     frontier = seeds.select("node", F.col("depth").cast("int").alias("depth"))
-    visited = frontier if seeds_visited else frontier.limit(0)
-    visited = cut_lineage(visited)
-    rounds = 0
+    spark, folder, rounds = edges.sparkSession, run_dir(edges.sparkSession, "closure"), 0
+
+    def saved(nodes: DataFrame) -> DataFrame:
+        path = f"{folder}/round={rounds}"
+        nodes.write.parquet(path)
+        return spark.read.schema("node string, depth int").parquet(path)
+
+    frontier = saved(frontier)
+    kept = [f"{folder}/round=0"] if seeds_visited else []
+
+    def visited() -> DataFrame:
+        return spark.read.schema("node string, depth int").parquet(*kept) if kept else frontier.limit(0)
+
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
         step = (frontier.join(edges, frontier["node"] == edges["src"])
                 .groupBy(F.col("dst").alias("node")).agg(F.min(F.col("depth") + 1).alias("depth")))
-        new = cut_lineage(step.join(visited.select("node"), "node", "left_anti"))
-        if new.isEmpty():
+        frontier = saved(step.join(visited().select("node"), "node", "left_anti"))
+        if frontier.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(new))
-        frontier = new
-    return visited
+        kept.append(f"{folder}/round={rounds}")
+    return visited()

@@ -2,9 +2,8 @@
 
 A title contains a term only if it contains the term's first three characters, so terms of three
 or more characters join titles on that trigram (titles are indexed by every trigram they hold)
-and the candidates are then checked with ``contains``. Shorter terms, the empty term included,
-are matched against the title set with a broadcast condition join; that set is a dictionary-sized
-table whose size is bounded by the code and drug vocabularies, not by the fact tables.
+and the candidates are then checked with ``contains``. Shorter terms join titles on the whole term, as
+titles are also indexed by every single character, pair of characters and the empty text they hold.
 """
 
 from __future__ import annotations
@@ -33,6 +32,10 @@ def contains_join(terms: DataFrame, term_col: str, titles: DataFrame, title_col:
     indexed = s.filter(F.length("_s") >= GRAM).select("*", F.explode(grams).alias("_g"))
     by_gram = long_terms.join(indexed, "_g").filter(F.col("_s").contains(F.col("_t"))).drop("_g")
 
-    short_terms = t.filter(F.length("_t") < GRAM)
-    short = short_terms.join(F.broadcast(s), F.col("_s").contains(F.col("_t")))
+    def runs_of(size: int) -> F.Column:
+        return F.transform(F.sequence(F.lit(1), F.length("_s")), lambda i: F.substring(F.col("_s"), i, F.lit(size)))
+
+    pieces = F.when(F.length("_s") > 0, F.concat(F.array(F.lit("")), *map(runs_of, range(1, GRAM)))).otherwise(F.array(F.lit("")))
+    postings = s.select("*", F.explode(F.array_distinct(pieces)).alias("_g"))
+    short = t.filter(F.length("_t") < GRAM).join(postings, F.col("_t") == F.col("_g")).drop("_g")
     return by_gram.unionByName(short)

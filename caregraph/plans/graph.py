@@ -269,17 +269,16 @@ def build_graph(cleaned: Mapping[str, DataFrame], store: Callable[[str, Callable
     return g
 
 
-def edge_candidates(cleaned: Mapping[str, DataFrame], g: Graph) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
-    """Per edge type with an existence check: (candidates, start nodes, end nodes)."""
-    return {
-        "HAD_ADMISSION": (had_admission_candidates(cleaned["admissions"]), g.nodes["Patient"], g.nodes["Admission"]),
-        "HAS_DIAGNOSIS": (has_diagnosis_candidates(cleaned["diagnoses_icd"]), g.nodes["Admission"],
-                          g.nodes["Diagnosis"]),
-        "HAS_LAB_RESULT": (has_lab_result_candidates(cleaned["labevents"]), g.nodes["Admission"],
-                           g.nodes["LabTest"]),
-        "HAS_PRESCRIPTION": (has_prescription_candidates(cleaned["prescriptions"], g.nodes["Medication"]),
-                             g.nodes["Admission"], g.nodes["Medication"]),
+def edge_candidates(cleaned: Mapping[str, DataFrame], g: Graph) -> Mapping[str, tuple[DataFrame, DataFrame, DataFrame]]:
+    """Per edge type with an existence check: (candidates, start nodes, end nodes), made when first used."""
+    make = {
+        "HAD_ADMISSION": lambda: (had_admission_candidates(cleaned["admissions"]), g.nodes["Patient"], g.nodes["Admission"]),
+        "HAS_DIAGNOSIS": lambda: (has_diagnosis_candidates(cleaned["diagnoses_icd"]), g.nodes["Admission"], g.nodes["Diagnosis"]),
+        "HAS_LAB_RESULT": lambda: (has_lab_result_candidates(cleaned["labevents"]), g.nodes["Admission"], g.nodes["LabTest"]),
+        "HAS_PRESCRIPTION": lambda: (has_prescription_candidates(cleaned["prescriptions"], g.nodes["Medication"]),
+                                     g.nodes["Admission"], g.nodes["Medication"]),
     }
+    return TablesOnDemand(make, lambda name: make[name]())
 
 
 # File names and id column headers of the bulk-import layout.

@@ -76,6 +76,11 @@ def read_graph(spark, folder: str) -> Graph:
     return g
 
 
+def without_elements(g: Graph) -> Graph:
+    """An empty graph with the tables of ``g``."""
+    return Graph({n: df.limit(0) for n, df in g.nodes.items()}, {n: df.limit(0) for n, df in g.edges.items()})
+
+
 def node_counts(g: Graph) -> DataFrame:
     """Nodes per label (largest first) and, with label null, the total."""
     u = None

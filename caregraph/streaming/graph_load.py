@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +45,9 @@ _EDGES = {"HAD_ADMISSION": ("admissions", "dst"), "HAS_DIAGNOSIS": ("diagnoses_i
           "HAS_LAB_RESULT": ("labevents", "src"), "HAS_PRESCRIPTION": ("prescriptions", "src")}
 
 
+_LAB_KEYS = "labevent_id long, hadm_id long, _row long, key_part int"
+
+
 class GraphStore:
     """A stored graph in ``parts`` parts below ``folder``; both must stay the same over its life."""
 
@@ -53,6 +55,7 @@ class GraphStore:
         self.spark, self.parts, self.tables = spark, parts, VersionedTables(spark, folder)
         self.d_icd, self.d_labitems = cleaning.clean_icd_dictionary(d_icd), cleaning.clean_lab_dictionary(d_labitems)
         self.lab_keys = f"{folder}/lab_keys"
+        spark.createDataFrame([], _LAB_KEYS).write.mode("ignore").partitionBy("key_part").parquet(self.lab_keys)
         self.schema = {t: cleaning.RECIPES[t](spark.createDataFrame([], schemas.CLINICAL[t])).schema for t in LANDING}
         empty = {t: spark.createDataFrame([], s) for t, s in self.schema.items()} | {"d_icd_diagnoses": self.d_icd, "d_labitems": self.d_labitems}
         sample = graph.build_graph(empty, lambda name, build: _medications(empty["prescriptions"]) if name == "Medication" else build())
@@ -144,11 +147,7 @@ class GraphStore:
         key = F.pmod(F.xxhash64("labevent_id"), F.lit(self.parts)).cast("int")
         keys = new.select("labevent_id", "hadm_id", "_row", key.alias("key_part"))
         parts = [r.key_part for r in keys.select("key_part").distinct().collect()]
-        try:
-            seen = self.spark.read.schema(keys.schema).parquet(self.lab_keys).filter(F.col("key_part").isin(parts))
-        except AnalysisException:  # no lab results yet
-            seen = keys.limit(0)
-        seen = seen.select("labevent_id", F.col("hadm_id").alias("_stay"), F.col("_row").alias("_seen"))
+        seen = self.spark.read.schema(_LAB_KEYS).parquet(self.lab_keys).filter(F.col("key_part").isin(parts)).select("labevent_id", F.col("hadm_id").alias("_stay"), F.col("_row").alias("_seen"))
         beaten = (new["labevent_id"] == seen["labevent_id"]) & (seen["_seen"] < new["_row"])
         first = new.join(seen, beaten, "left_anti")
         gone = (first.select("labevent_id", "hadm_id", "_row").join(seen, "labevent_id").filter((F.col("_seen") > F.col("_row")) & (F.col("_stay") != F.col("hadm_id")))

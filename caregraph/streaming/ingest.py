@@ -6,7 +6,8 @@ and each micro-batch is cleaned by the batch recipe inside ``foreachBatch``:
 * Every batch writes its own partition ``batch_id=N`` of the cleaned table in overwrite mode, so
   replaying a batch after a failure rewrites the same rows instead of appending them twice.
 * Lab results are deduplicated globally: a batch keeps the first row per ``labevent_id`` within
-  itself and drops ids already kept by earlier batches (an anti-join on the key only). With files
+  itself and drops ids already kept by earlier batches. Kept ids are also written to a log in parts
+  by their hash, and a batch reads the parts of its own ids only. With files
   landing in file order this equals the batch recipe over the whole input. Late rows are taken
   like any other; there is no event-time window to drop them.
 * Running totals of rows read, kept and dropped are written per batch beside the table.
@@ -19,7 +20,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,21 +27,24 @@ from caregraph.plans import cleaning
 from caregraph.sources import schemas
 
 
-def _batch_writer(target: str, clean, key: str | None):
-    totals_dir = target.rstrip("/") + "_totals"
+def _batch_writer(target: str, clean, key: str | None, key_parts: int = 256):
+    totals_dir, keys_dir = target.rstrip("/") + "_totals", target.rstrip("/") + "_keys"
+    part = F.pmod(F.xxhash64(key), F.lit(key_parts)).cast("int").alias("key_part") if key else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cleaned = clean(batch)
         if key is not None:
-            try:
-                earlier = spark.read.parquet(target).filter(F.col("batch_id") != batch_id).select(key)
-            except AnalysisException:
-                earlier = None  # first batch: nothing kept yet
-            if earlier is not None:
-                cleaned = cleaned.join(earlier, key, "left_anti")
+            log = cleaned.select(key, F.lit(batch_id).cast("long").alias("batch"), part)
+            log.limit(0).write.mode("ignore").partitionBy("key_part").parquet(keys_dir)
+            parts = [r.key_part for r in log.select("key_part").distinct().collect()]
+            earlier = spark.read.schema(log.schema).parquet(keys_dir).filter(F.col("key_part").isin(parts) & (F.col("batch") < batch_id))
+            cleaned = cleaned.join(earlier.select(key), key, "left_anti")
         cleaned.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
-        kept = spark.read.parquet(os.path.join(target, f"batch_id={batch_id}")).count()
+        written = spark.read.parquet(os.path.join(target, f"batch_id={batch_id}"))
+        kept = written.count()
+        if key is not None:
+            written.select(key, F.lit(batch_id).cast("long").alias("batch"), part).write.mode("append").partitionBy("key_part").parquet(keys_dir)
         read = batch.count()
         spark.createDataFrame([(batch_id, read, kept, read - kept)],
                               "batch_id long, rows_read long, rows_kept long, rows_dropped long") \

@@ -16,6 +16,12 @@ REFERENCE = {
     "clean_diagnoses": cleaning.CLEAN_DIAGNOSES_SQL, "clean_labevents": cleaning.CLEAN_LABEVENTS_SQL,
     "clean_prescriptions": cleaning.CLEAN_PRESCRIPTIONS_SQL, "clean_icd_dictionary": cleaning.CLEAN_ICD_DICTIONARY_SQL,
     "clean_lab_dictionary": cleaning.CLEAN_LAB_DICTIONARY_SQL, "flag_range_outliers": cleaning.FLAG_RANGE_OUTLIERS_SQL,
+    "admission_nodes": graph.ADMISSION_NODES_SQL, "labtest_nodes": graph.LABTEST_NODES_SQL,
+    "had_admission_edges": graph.HAD_ADMISSION_EDGES_SQL, "belongs_to_category_edges": graph.BELONGS_TO_CATEGORY_EDGES_SQL,
+    "top_categories": cohorts.TOP_CATEGORIES_SQL, "most_common_diagnoses": cohorts.MOST_COMMON_DIAGNOSES_SQL,
+    "patient_diagnoses": cohorts.PATIENT_DIAGNOSES_SQL, "patient_medications": cohorts.PATIENT_MEDICATIONS_SQL,
+    "patient_diagnosis_paths": cohorts.PATIENT_DIAGNOSIS_PATHS_SQL, "drugs_for_condition": cohorts.DRUGS_FOR_CONDITION_SQL,
+    "outlier_lab_count": cohorts.OUTLIER_LAB_COUNT_SQL, "flagged_lab_count": cohorts.FLAGGED_LAB_COUNT_SQL,
     "patient_nodes": graph.PATIENT_NODES_SQL, "diagnosis_nodes": graph.DIAGNOSIS_NODES_SQL,
     "medication_nodes": graph.MEDICATION_NODES_SQL, "category_nodes": graph.CATEGORY_NODES_SQL,
     "has_diagnosis_edges": graph.HAS_DIAGNOSIS_EDGES_SQL, "has_lab_result_edges": graph.HAS_LAB_RESULT_EDGES_SQL,
