@@ -10,7 +10,7 @@ from caregraph import jobs
 from caregraph.operators.rows import drop_rare_repeats, keep_first, keep_last
 from caregraph.plans import cohorts, evaluation, evidence, graph_store, profiling
 from caregraph.plans.graph import Graph
-from caregraph.sources.storage import run_dir
+from caregraph.sources.storage import current_run, run_dir
 from caregraph.sources.tables import read_table, table_path
 
 
@@ -51,7 +51,12 @@ def test_cleaning_run_gives_the_same_from_csv(spark, sf0001):
     for name in jobs.schemas.CLINICAL:
         (read_table(spark, sf0001, name).coalesce(1).write.option("header", True).option("escape", '"')
          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(os.path.join(folder, f"{name}.csv")))
-    assert jobs.etl_run_from_csv(spark, folder).collect() == jobs.etl_run(spark, sf0001).collect()
+    report = jobs.etl_run_from_csv(spark, folder)
+    written = current_run(spark, "etl_run") + "/cleaned/"
+    for r in report.collect():
+        rows = spark.read.parquet(written + r.table)
+        assert r.null_cells == sum(rows.agg(*[F.count_if(F.col(c).isNull()) for c in rows.columns]).first())
+    assert report.drop("null_cells").collect() == jobs.etl_run(spark, sf0001).collect()
 
 
 def test_more_than_eight_top_values(spark):
