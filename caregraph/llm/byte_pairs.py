@@ -32,7 +32,7 @@ _PIECE = regex.compile(SPLIT)
 class _Remembered(dict):
     """Tokens of pieces seen before, but for long ones. A full table starts anew, and takes from the last one what is asked again."""
 
-    def __init__(self, encode, most: int = 1 << 17, longest: int = 64):
+    def __init__(self, encode, most: int = 1 << 18, longest: int = 64):
         super().__init__()
         self.encode, self.most, self.longest, self.last = encode, most, longest, {}
 
@@ -59,7 +59,7 @@ class BytePairs:
         #: Per token the longest other token that it starts with.
         self.shorter = {t: next(t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.rank) for t in self.rank if len(t) > 1}
         self.code = {t: r.to_bytes(4, "little") for t, r in self.rank.items()}
-        self.compatible = lru_cache(1 << 17)(self._compatible)
+        self.compatible = lru_cache(1 << 18)(self._compatible)
         self.pieces = _Remembered(self.encode_piece)
 
     def _compatible(self, left: str, right: str) -> bool:
