@@ -35,7 +35,9 @@ DIGEST_LENGTHS = frozenset([32, 40, 56, 64, 96, 128])
 _DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_IDENTIFIER = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+|[+/_=-]+)(?:[+/_=-]+(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+|$))*")
+_PART = "(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+)"
+#: Words and numbers between runs of signs. No run is tried in two ways, so the time follows the length.
+_IDENTIFIER = re.compile(f"(?:[+/_=-]{{2,}}+)?{_PART}(?:[+/_=-]++{_PART})*+[+/_=-]*+|[+/_=-]++")
 
 #: How the vocabulary's tokenizer splits text before it looks for tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
