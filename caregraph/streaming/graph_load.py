@@ -13,6 +13,7 @@ names in use; of lab results, by far the most rows, it reads just the parts that
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
@@ -68,6 +69,12 @@ class GraphStore:
         """The part of a raw row: that of its person in ``patients``, else of its stay."""
         return self.part(prefixed_id("p_", "subject_id") if table == "patients" else prefixed_id("a_", "hadm_id"))
 
+    def _saved(self, rows: DataFrame) -> DataFrame:
+        """Rows of the batch written once, as many steps start from them."""
+        path = f"{self.tables.folder}/landed/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def add(self, landed: Mapping[str, DataFrame]) -> None:
         """Merge new raw rows of any of the landing tables into the graph."""
         known, written = self.tables.current()[1], {}
@@ -77,9 +84,11 @@ class GraphStore:
             return self.tables.read(f"rows/{table}", self.schema[table], parts, {**known, **written})
 
         for table, raw in landed.items():
-            new, gone = cleaning.RECIPES[table](raw), None
+            new, gone = self._saved(cleaning.RECIPES[table](raw)), None
+            if new.isEmpty():
+                continue
             if table == "labevents":
-                new, gone = self._lab_owners(new)
+                new, gone = map(self._saved, self._lab_owners(new))
             moved = new.select(self.home(table)) if gone is None else new.select(self.home(table)).union(gone.select(self.home(table)))
             touched[table] = parts = {r.part for r in moved.distinct().collect()}
             if parts:
