@@ -110,3 +110,15 @@ def test_changed_input_rebuilds_the_graph(spark, sf0001):
     extra.write.mode("append").parquet(table_path(folder, "patients"))
     assert jobs.graph_of(spark, folder).nodes["Patient"].count() == before + 1
     assert os.path.basename(table_path(folder, "patients")) == "patients.parquet"
+
+
+def test_few_repeated_keys_do_not_shuffle_the_whole_table(spark):
+    rows = spark.range(50_000).select((F.col("id") % 49_990).alias("k"), F.col("id").alias("_row"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # below the size of the table
+    try:
+        kept = drop_rare_repeats(rows, "k")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert kept.agg(F.count("*"), F.max("_row")).first()[:] == (49_990, 49_989)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
