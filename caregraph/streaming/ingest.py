@@ -18,6 +18,7 @@ and each micro-batch is cleaned by the batch recipe inside ``foreachBatch``:
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,16 @@ def _batch_writer(target: str, clean, key: str | None, key_parts: int = 256):
             log.limit(0).write.mode("ignore").partitionBy("key_part").parquet(keys_dir)
             parts = [r.key_part for r in log.select("key_part").distinct().collect()]
             earlier = spark.read.schema(log.schema).parquet(keys_dir).filter(F.col("key_part").isin(parts) & (F.col("batch") < batch_id))
-            cleaned = cleaned.join(earlier.select(key), key, "left_anti")
+            # Ids kept before are few as a rule; once written, their size is known and the whole batch needs no shuffle.
+            again = os.path.join(target.rstrip("/") + "_repeats", uuid.uuid4().hex)
+            log.select(key).join(earlier, key, "left_semi").write.parquet(again)
+            cleaned = cleaned.join(spark.read.schema(log.select(key).schema).parquet(again), key, "left_anti")
         cleaned.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
         written = spark.read.parquet(os.path.join(target, f"batch_id={batch_id}"))
         kept = written.count()
         if key is not None:
-            written.select(key, F.lit(batch_id).cast("long").alias("batch"), part).write.mode("append").partitionBy("key_part").parquet(keys_dir)
+            kept_ids = written.select(key, F.lit(batch_id).cast("long").alias("batch"), part)
+            kept_ids.hint("rebalance", "key_part").write.mode("append").partitionBy("key_part").parquet(keys_dir)
         read = batch.count()
         spark.createDataFrame([(batch_id, read, kept, read - kept)],
                               "batch_id long, rows_read long, rows_kept long, rows_dropped long") \
