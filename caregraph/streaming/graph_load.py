@@ -157,11 +157,12 @@ class GraphStore:
         keys = new.select("labevent_id", "hadm_id", "_row", key.alias("key_part"))
         parts = [r.key_part for r in keys.select("key_part").distinct().collect()]
         seen = self.spark.read.schema(_LAB_KEYS).parquet(self.lab_keys).filter(F.col("key_part").isin(parts)).select("labevent_id", F.col("hadm_id").alias("_stay"), F.col("_row").alias("_seen"))
-        beaten = (new["labevent_id"] == seen["labevent_id"]) & (seen["_seen"] < new["_row"])
-        first = new.join(seen, beaten, "left_anti")
+        later = keys.select("labevent_id", "_row").join(seen, "labevent_id").filter("_seen < _row").select("labevent_id", "_row").distinct()
+        first = new.join(self._saved(later), ["labevent_id", "_row"], "left_anti").select(*new.columns)
         gone = (first.select("labevent_id", "hadm_id", "_row").join(seen, "labevent_id").filter((F.col("_seen") > F.col("_row")) & (F.col("_stay") != F.col("hadm_id")))
                 .select("labevent_id", F.col("_stay").alias("hadm_id")).distinct())
-        first.select(*keys.columns[:3], key.alias("key_part")).write.mode("append").partitionBy("key_part").parquet(self.lab_keys)
+        log = first.select(*keys.columns[:3], key.alias("key_part")).hint("rebalance", "key_part")
+        log.write.mode("append").partitionBy("key_part").parquet(self.lab_keys)
         return first, gone
 
     def graph(self) -> Graph:
